@@ -78,7 +78,7 @@ def local_wall_time(epoch: Column, offset: int = UTC_OFFSET_SECONDS) -> Column:
 
 def seconds_since_epoch(ts_ntz: Column) -> Column:
     """Whole seconds from 1970-01-01 00:00:00 to a zone-less timestamp."""
-    return F.timestampdiff("SECOND", F.lit(_NTZ_EPOCH).cast("timestamp_ntz"), ts_ntz)
+    return F.timestamp_diff("SECOND", F.lit(_NTZ_EPOCH).cast("timestamp_ntz"), ts_ntz)
 
 
 def epoch_of_local(ts_ntz: Column, offset: int = UTC_OFFSET_SECONDS) -> Column:
