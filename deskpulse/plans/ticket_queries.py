@@ -6,6 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deskpulse.operators import hierarchy
+from deskpulse.operators import ticket_metrics as metrics
 from deskpulse.operators import tickets as ops
 from deskpulse.sources.tables import DeskTables
 
@@ -71,3 +73,97 @@ def ticket_service_levels(spark: SparkSession, root: str) -> DataFrame:
     """Time-to-resolve SLA and OLA targets per ticket."""
     t = DeskTables(spark, root)
     return ops.ticket_service_levels(t.help_tickets, t.sla_levels, t.ola_levels)
+
+
+# Ticket metrics --------------------------------------------------------------------------------------------
+
+# Dates the registered as-of queries look at: the end of the data's year.
+DEFAULT_AS_OF_DATE = dt.date(2026, 12, 31)
+DEFAULT_AS_OF = dt.datetime(2027, 1, 1, 0, 0, 0)
+
+
+def ticket_first_response(spark: SparkSession, root: str) -> DataFrame:
+    """Time from opening to the first task per live ticket."""
+    t = DeskTables(spark, root)
+    return metrics.first_response(t.help_tickets, t.ticket_tasks)
+
+
+def ticket_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Open backlog per category bucket as of the default date."""
+    t = DeskTables(spark, root)
+    return metrics.backlog(t.help_tickets, t.ticket_categories, DEFAULT_AS_OF_DATE)
+
+
+def ticket_resolution_time(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly time to resolve per category bucket."""
+    t = DeskTables(spark, root)
+    return metrics.resolution_time(t.help_tickets, t.ticket_categories)
+
+
+def technician_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly technician workload."""
+    t = DeskTables(spark, root)
+    return metrics.technician_workload(t.help_tickets, t.ticket_tasks, t.desk_users)
+
+
+def daily_ticket_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Tickets opened per day and channel."""
+    t = DeskTables(spark, root)
+    return metrics.daily_volume(t.help_tickets, t.request_types)
+
+
+def category_monthly_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly live tickets, one column per category bucket."""
+    t = DeskTables(spark, root)
+    return metrics.category_monthly_pivot(t.help_tickets, t.ticket_categories)
+
+
+def repeat_requesters(spark: SparkSession, root: str) -> DataFrame:
+    """Requesters opening another ticket within seven days."""
+    t = DeskTables(spark, root)
+    return metrics.repeat_requesters(t.help_tickets, t.ticket_links)
+
+
+def ticket_sla_breach(spark: SparkSession, root: str) -> DataFrame:
+    """Live tickets that missed their time-to-resolve SLA as of the default moment."""
+    t = DeskTables(spark, root)
+    return metrics.sla_breach(t.help_tickets, t.sla_levels, t.ola_levels, DEFAULT_AS_OF)
+
+
+def ticket_task_effort(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly effort logged per assigned technician."""
+    return metrics.task_effort(DeskTables(spark, root).ticket_tasks)
+
+
+def satisfaction_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly survey results per category bucket."""
+    t = DeskTables(spark, root)
+    return metrics.satisfaction_by_category(t.ticket_satisfactions, t.help_tickets, t.ticket_categories)
+
+
+def location_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Live tickets rolled up over the location hierarchy."""
+    t = DeskTables(spark, root)
+    return metrics.location_rollup(t.help_tickets, t.ticket_locations)
+
+
+def ticket_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Ticket rows with impossible values, one row per issue."""
+    t = DeskTables(spark, root)
+    return metrics.ticket_validation(t.help_tickets, t.ticket_categories, t.ticket_locations, t.request_types)
+
+
+def roster_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Roster rows that would break call attribution, one row per issue."""
+    return metrics.roster_validation(DeskTables(spark, root).agent_roster)
+
+
+def category_tree_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Category paths rebuilt from parent links."""
+    return hierarchy.category_tree_paths(DeskTables(spark, root).ticket_categories)
+
+
+def location_tree_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Location paths rebuilt from parent links, with live tickets under each node."""
+    t = DeskTables(spark, root)
+    return hierarchy.location_tree_paths(t.ticket_locations, ops.live_tickets(t.help_tickets))

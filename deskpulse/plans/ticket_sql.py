@@ -106,3 +106,212 @@ FROM help_tickets t
 LEFT JOIN sla_levels s ON s.id = t.slas_id_ttr AND s.type = 0 AND t.slas_id_ttr <> 0
 LEFT JOIN ola_levels o ON o.id = t.olas_id_ttr AND o.type = 0 AND t.olas_id_ttr <> 0
 """
+
+# Live tickets with the report bucket of their category (opening of the metric statements).
+BUCKETED_CTE = f"""
+WITH cat AS ({CATEGORY_DIMENSION_SQL}),
+live AS (
+    SELECT t.*, coalesce(cat.bucket, 'SIN DEFINICION') AS bucket
+    FROM help_tickets t LEFT JOIN cat ON cat.id = t.itilcategories_id
+    WHERE t.is_deleted = 0 AND t.status BETWEEN 1 AND 6
+)
+"""
+
+TICKET_FIRST_RESPONSE_SQL = """
+SELECT t.id, f.first_task_at, date_diff('second', t.date, f.first_task_at) AS response_seconds,
+    f.first_task_at IS NOT NULL AS responded
+FROM help_tickets t
+LEFT JOIN (SELECT tickets_id, min(date) AS first_task_at FROM ticket_tasks WHERE date IS NOT NULL GROUP BY 1) f
+    ON f.tickets_id = t.id
+WHERE t.is_deleted = 0 AND t.status BETWEEN 1 AND 6
+"""
+
+TICKET_BACKLOG_SQL = BUCKETED_CTE + """
+SELECT bucket, count(*) AS open_tickets, min(date) AS oldest_opened,
+    avg(date_diff('day', CAST(date AS DATE), DATE '2026-12-31')) AS avg_age_days
+FROM live
+WHERE CAST(date AS DATE) <= DATE '2026-12-31'
+  AND NOT coalesce(CAST(solvedate AS DATE) <= DATE '2026-12-31', false)
+  AND NOT coalesce(CAST(closedate AS DATE) <= DATE '2026-12-31', false)
+GROUP BY bucket
+"""
+
+TICKET_RESOLUTION_TIME_SQL = BUCKETED_CTE + """
+SELECT strftime(solvedate, '%Y-%m') AS month, bucket, count(*) AS solved,
+    avg(epoch_us(solvedate) - epoch_us(date)) / 3600e6 AS avg_hours,
+    median((epoch_us(solvedate) - epoch_us(date)) / 3600e6) AS median_hours
+FROM live WHERE solvedate IS NOT NULL AND solvedate >= date GROUP BY 1, 2
+"""
+
+TECHNICIAN_WORKLOAD_SQL = """
+WITH rows AS (
+    SELECT users_id_lastupdater AS users_id, CAST(date_trunc('week', date_mod) AS DATE) AS week, 1 AS upd,
+        CASE WHEN status = 6 THEN 1 ELSE 0 END AS cls, 0 AS task, 0 AS act
+    FROM help_tickets WHERE is_deleted = 0 AND status BETWEEN 1 AND 6 AND date_mod IS NOT NULL
+    UNION ALL
+    SELECT users_id, CAST(date_trunc('week', date) AS DATE), 0, 0, 1, actiontime FROM ticket_tasks WHERE date IS NOT NULL
+), agg AS (
+    SELECT users_id, week, sum(upd) AS tickets_updated, sum(cls) AS closed, sum(task) AS tasks,
+        coalesce(sum(act), 0) / 3600.0 AS action_hours
+    FROM rows GROUP BY 1, 2
+)
+SELECT a.users_id, a.week, trim(u.firstname || ' ' || u.realname) AS tech_name,
+    CAST(a.tickets_updated AS BIGINT) AS tickets_updated, CAST(a.closed AS BIGINT) AS closed,
+    CAST(a.tasks AS BIGINT) AS tasks, CAST(a.action_hours AS DOUBLE) AS action_hours
+FROM agg a LEFT JOIN desk_users u ON u.id = a.users_id
+"""
+
+DAILY_TICKET_VOLUME_SQL = """
+SELECT CAST(t.date AS DATE) AS day, r.name AS request_type, count(*) AS opened,
+    count(*) FILTER (WHERE CAST(t.solvedate AS DATE) = CAST(t.date AS DATE)) AS solved_same_day
+FROM help_tickets t LEFT JOIN request_types r ON r.id = t.requesttypes_id
+WHERE t.is_deleted = 0 AND t.status BETWEEN 1 AND 6
+GROUP BY 1, 2
+"""
+
+CATEGORY_MONTHLY_PIVOT_SQL = BUCKETED_CTE + """
+SELECT strftime(date, '%Y-%m') AS month,
+    count(*) FILTER (WHERE bucket = 'PerúEduca') AS PeruEduca,
+    count(*) FILTER (WHERE bucket = 'CUENTAS GOOGLE WORKSPACE') AS CUENTAS_GOOGLE_WORKSPACE,
+    count(*) FILTER (WHERE bucket = 'OTROS MINISTERIO') AS OTROS_MINISTERIO,
+    count(*) FILTER (WHERE bucket = 'TABLETAS') AS TABLETAS,
+    count(*) FILTER (WHERE bucket = 'APRENDO EN CASA') AS APRENDO_EN_CASA,
+    count(*) FILTER (WHERE bucket = 'SIN DEFINICION') AS SIN_DEFINICION,
+    count(*) AS total
+FROM live GROUP BY 1
+"""
+
+REPEAT_REQUESTERS_SQL = """
+WITH req AS (
+    SELECT DISTINCT
+        CASE WHEN k.users_id <> 0 THEN CAST(k.users_id AS VARCHAR)
+             WHEN lower(trim(k.alternative_email)) <> '' THEN lower(trim(k.alternative_email)) END AS requester,
+        t.id, t.date
+    FROM ticket_links k JOIN help_tickets t ON t.id = k.tickets_id
+    WHERE k.type = 1 AND t.is_deleted = 0 AND t.status BETWEEN 1 AND 6
+), seq AS (
+    SELECT *, lag(date) OVER (PARTITION BY requester ORDER BY date, id) AS prev FROM req WHERE requester IS NOT NULL
+)
+SELECT requester, count(*) AS tickets,
+    count(*) FILTER (WHERE prev IS NOT NULL AND epoch_us(date) - epoch_us(prev) <= 604800000000) AS repeats,
+    max(date) AS last_opened
+FROM seq GROUP BY requester
+HAVING count(*) FILTER (WHERE prev IS NOT NULL AND epoch_us(date) - epoch_us(prev) <= 604800000000) > 0
+"""
+
+TICKET_SLA_BREACH_SQL = """
+WITH lv AS (
+    SELECT t.id, t.date, t.solvedate, CAST(s.number_time AS BIGINT) * CASE s.definition_time WHEN 'minute' THEN 60
+        WHEN 'hour' THEN 3600 WHEN 'day' THEN 86400 END AS target_seconds
+    FROM help_tickets t JOIN sla_levels s ON s.id = t.slas_id_ttr AND s.type = 0 AND t.slas_id_ttr <> 0
+    WHERE t.is_deleted = 0 AND t.status BETWEEN 1 AND 6 AND t.date <= TIMESTAMP '2027-01-01 00:00:00'
+), r AS (
+    SELECT *, CASE WHEN solvedate IS NOT NULL AND solvedate <= TIMESTAMP '2027-01-01 00:00:00'
+        THEN date_diff('second', date, solvedate) END AS resolution_seconds
+    FROM lv WHERE target_seconds IS NOT NULL
+)
+SELECT id, target_seconds, resolution_seconds,
+    CASE WHEN resolution_seconds IS NOT NULL THEN resolution_seconds > target_seconds
+         ELSE (epoch_us(TIMESTAMP '2027-01-01 00:00:00') - epoch_us(date)) / 1e6 > target_seconds END AS breached
+FROM r
+"""
+
+TICKET_TASK_EFFORT_SQL = """
+SELECT users_id_tech, strftime(date, '%Y-%m') AS month, count(*) AS tasks, count(DISTINCT tickets_id) AS tickets,
+    coalesce(sum(actiontime), 0) / 3600.0 AS action_hours, count(*) FILTER (WHERE is_private = 1) AS private_tasks,
+    count(*) FILTER (WHERE state = 2) AS done_tasks
+FROM ticket_tasks WHERE users_id_tech <> 0 AND date IS NOT NULL GROUP BY 1, 2
+"""
+
+SATISFACTION_BY_CATEGORY_SQL = f"""
+WITH cat AS ({CATEGORY_DIMENSION_SQL})
+SELECT strftime(s.date_answered, '%Y-%m') AS month, coalesce(cat.bucket, 'SIN DEFINICION') AS bucket,
+    count(*) AS surveys, avg(s.satisfaction) AS avg_score,
+    avg(CASE WHEN s.satisfaction >= 4 THEN 1.0 ELSE 0.0 END) AS satisfied_share
+FROM ticket_satisfactions s JOIN help_tickets t ON t.id = s.tickets_id
+LEFT JOIN cat ON cat.id = t.itilcategories_id
+WHERE s.satisfaction BETWEEN 1 AND 5 AND s.date_answered IS NOT NULL
+GROUP BY 1, 2
+"""
+
+LOCATION_ROLLUP_SQL = """
+WITH rows AS (
+    SELECT trim(string_split(l.completename, '>')[1]) AS l1, trim(string_split(l.completename, '>')[2]) AS l2,
+        trim(string_split(l.completename, '>')[3]) AS l3
+    FROM help_tickets t LEFT JOIN ticket_locations l ON l.id = t.locations_id
+    WHERE t.is_deleted = 0 AND t.status BETWEEN 1 AND 6
+)
+SELECT 3 AS grouping_level, l1, l2, l3, count(*) AS tickets FROM rows GROUP BY l1, l2, l3
+UNION ALL SELECT 2, l1, l2, NULL, count(*) FROM rows GROUP BY l1, l2
+UNION ALL SELECT 1, l1, NULL, NULL, count(*) FROM rows GROUP BY l1
+UNION ALL SELECT 0, NULL, NULL, NULL, count(*) FROM rows
+"""
+
+TICKET_VALIDATION_SQL = """
+WITH t AS (
+    SELECT h.*, c.id IS NOT NULL AS cat_ok, l.id IS NOT NULL AS loc_ok, r.id IS NOT NULL AS rt_ok
+    FROM help_tickets h
+    LEFT JOIN ticket_categories c ON c.id = h.itilcategories_id
+    LEFT JOIN ticket_locations l ON l.id = h.locations_id
+    LEFT JOIN request_types r ON r.id = h.requesttypes_id
+)
+SELECT id, 'bad_status' AS issue, CAST(status AS VARCHAR) AS value FROM t WHERE status NOT BETWEEN 1 AND 6
+UNION ALL SELECT id, 'bad_deleted', CAST(is_deleted AS VARCHAR) FROM t WHERE is_deleted NOT IN (0, 1)
+UNION ALL SELECT id, 'no_open_date', NULL FROM t WHERE date IS NULL
+UNION ALL SELECT id, 'closed_before_open', strftime(closedate, '%Y-%m-%d %H:%M:%S') FROM t WHERE closedate < date
+UNION ALL SELECT id, 'solved_before_open', strftime(solvedate, '%Y-%m-%d %H:%M:%S') FROM t WHERE solvedate < date
+UNION ALL SELECT id, 'unknown_category', CAST(itilcategories_id AS VARCHAR) FROM t
+    WHERE itilcategories_id <> 0 AND NOT cat_ok
+UNION ALL SELECT id, 'unknown_location', CAST(locations_id AS VARCHAR) FROM t WHERE locations_id <> 0 AND NOT loc_ok
+UNION ALL SELECT id, 'unknown_request_type', CAST(requesttypes_id AS VARCHAR) FROM t
+    WHERE requesttypes_id <> 0 AND NOT rt_ok
+"""
+
+ROSTER_VALIDATION_SQL = """
+WITH r AS (
+    SELECT a.*, count(*) OVER (PARTITION BY device_name) AS n FROM agent_roster a
+)
+SELECT device_name, agent_name, extension, 'null_device' AS issue FROM r WHERE device_name IS NULL
+UNION ALL SELECT device_name, agent_name, extension, 'duplicate_device' FROM r WHERE device_name IS NOT NULL AND n > 1
+UNION ALL SELECT device_name, agent_name, extension, 'lowercase_device' FROM r WHERE device_name <> upper(device_name)
+UNION ALL SELECT device_name, agent_name, extension, 'missing_extension' FROM r
+    WHERE extension IS NULL OR trim(extension) = ''
+UNION ALL SELECT device_name, agent_name, extension, 'non_digit_extension' FROM r
+    WHERE trim(extension) <> '' AND NOT regexp_matches(trim(extension), '^[0-9]+$')
+UNION ALL SELECT device_name, agent_name, extension, 'padded_name' FROM r WHERE agent_name <> trim(agent_name)
+"""
+
+_WALK_SQL = """
+WITH RECURSIVE walk(id, cur, ids, names, stop, cyclic) AS (
+    SELECT id, {parent}, [id], [name], false, false FROM {table}
+    UNION ALL
+    SELECT w.id, p.{parent}, list_append(w.ids, p.id), list_prepend(p.name, w.names),
+        false, false
+    FROM walk w JOIN {table} p ON p.id = w.cur
+    WHERE NOT w.stop AND w.cur <> 0 AND NOT list_contains(w.ids, w.cur)
+), ends AS (
+    SELECT w.*, (w.cur IS NOT NULL AND w.cur <> 0 AND list_contains(w.ids, w.cur)) AS is_cycle,
+        row_number() OVER (PARTITION BY w.id ORDER BY len(w.ids) DESC) AS rn
+    FROM walk w
+), paths AS (
+    SELECT id, array_to_string(names, ' > ') AS path, CAST(len(names) AS INTEGER) AS depth, ids[-1] AS root_id,
+        is_cycle AS cyclic, ids
+    FROM ends WHERE rn = 1
+)
+"""
+
+CATEGORY_TREE_PATHS_SQL = _WALK_SQL.format(parent="itilcategories_id", table="ticket_categories") + """
+SELECT p.id, p.path, p.depth, p.root_id, p.cyclic, coalesce(p.path = c.completename, false) AS matches_stored
+FROM paths p JOIN ticket_categories c ON c.id = p.id
+"""
+
+LOCATION_TREE_PATHS_SQL = _WALK_SQL.format(parent="locations_id", table="ticket_locations") + """
+, direct AS (
+    SELECT locations_id, count(*) AS n FROM help_tickets WHERE is_deleted = 0 AND status BETWEEN 1 AND 6 GROUP BY 1
+), credited AS (
+    SELECT unnest(list_distinct(p.ids)) AS node, coalesce(d.n, 0) AS n FROM paths p LEFT JOIN direct d ON d.locations_id = p.id
+)
+SELECT p.id, p.path, p.depth, CAST(coalesce((SELECT sum(n) FROM credited WHERE node = p.id), 0) AS BIGINT) AS tickets,
+    CAST(coalesce(d.n, 0) AS BIGINT) AS direct_tickets
+FROM paths p LEFT JOIN direct d ON d.locations_id = p.id
+"""
