@@ -33,14 +33,21 @@ def roster_device_set(roster: DataFrame) -> DataFrame:
     return roster.select(F.col("device_name").alias("device")).filter(F.col("device").isNotNull()).distinct()
 
 
+FACT_INPUT_COLUMNS = (
+    "globalCallID_callId", "dateTimeOrigination", "dateTimeConnect", "dateTimeDisconnect",
+    "callingPartyNumber", "finalCalledPartyNumber", "origDeviceName", "destDeviceName",
+    "finalCalledPartyNumberPartition",
+)
+
+
 def call_facts(raw: DataFrame, roster: DataFrame, rules: CallRules = CALL_RULES) -> DataFrame:
     """Fact rows: one per record id (first-landed copy), records with origination 0 left out."""
-    needed = (
-        "globalCallID_callId", "dateTimeOrigination", "dateTimeConnect", "dateTimeDisconnect",
-        "callingPartyNumber", "finalCalledPartyNumber", "origDeviceName", "destDeviceName",
-        "finalCalledPartyNumberPartition",
-    )
-    records = _first_clean_copies(raw, needed, rules).filter(F.col("dateTimeOrigination") != 0)
+    return facts_from_records(_first_clean_copies(raw, FACT_INPUT_COLUMNS, rules), roster, rules)
+
+
+def facts_from_records(records: DataFrame, roster: DataFrame, rules: CallRules = CALL_RULES) -> DataFrame:
+    """Fact rows of clean records that are already one per pkid; origination 0 is left out."""
+    records = records.filter(F.col("dateTimeOrigination") != 0)
     devices = roster_device_set(roster)
     dest = devices.select(F.col("device").alias("_dest_hit"))
     orig = devices.select(F.col("device").alias("_orig_hit"))
