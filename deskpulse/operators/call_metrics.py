@@ -173,7 +173,7 @@ def ring_time_quantiles(facts: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def distinct_callers_daily(facts: DataFrame, rsd: float = 0.02) -> DataFrame:
+def distinct_callers_daily(facts: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Approximate distinct calling numbers per day (HyperLogLog++), with exact call counts."""
     return facts.groupBy("day").agg(
         F.approx_count_distinct("caller", rsd).alias("callers"),

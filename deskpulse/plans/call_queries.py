@@ -9,6 +9,7 @@ from deskpulse.operators import call_metrics as metrics
 from deskpulse.operators import call_reports, cdr
 from deskpulse.operators import call_sequences as sequences
 from deskpulse.operators import cdr_audit as audit
+from deskpulse.operators import forecasting, models
 from deskpulse.sources.tables import read_table
 
 
@@ -221,3 +222,31 @@ def roster_unmatched_devices(spark: SparkSession, root: str) -> DataFrame:
 def queue_wait_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily queueing per hunt pilot."""
     return audit.queue_wait_daily(_raw(spark, root))
+
+
+# Traffic analysis and models -------------------------------------------------------------------------------
+
+
+def hourly_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Hours departing strongly from the same hour and weekday of the four previous weeks."""
+    return forecasting.hourly_volume_anomalies(facts(spark, root))
+
+
+def erlang_staffing(spark: SparkSession, root: str) -> DataFrame:
+    """Agents needed per hour for inbound traffic, by Erlang C."""
+    return forecasting.erlang_staffing(facts(spark, root))
+
+
+def call_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast of hourly outside call volume over the last four weeks."""
+    return forecasting.call_volume_forecast(facts(spark, root))
+
+
+def abandonment_model(spark: SparkSession, root: str) -> DataFrame:
+    """Abandonment probability of outside calls after the split date."""
+    return models.abandonment_model(facts(spark, root))
+
+
+def agent_session_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Activity sessions per agent device, computed in batch."""
+    return sequences.agent_sessions(facts(spark, root))

@@ -499,3 +499,84 @@ FROM cdr_records GROUP BY 1
 CDR_YEAR_SCAN_SQL = """
 SELECT * FROM cdr_records WHERE starts_with(source_file, 'cdr/2026/')
 """
+
+HOURLY_VOLUME_ANOMALIES_SQL = FACTS_CTE + """
+, grid AS (
+    SELECT CAST(d AS DATE) AS day, h AS hour
+    FROM (SELECT min(day) AS lo, max(day) AS hi FROM facts) s,
+         generate_series(s.lo, s.hi, INTERVAL 1 DAY) AS g(d), generate_series(0, 23) AS hh(h)
+), series AS (
+    SELECT g.day, CAST(g.hour AS INTEGER) AS hour, coalesce(c.calls, 0) AS calls
+    FROM grid g LEFT JOIN (SELECT day, hour, count(*) AS calls FROM facts GROUP BY 1, 2) c
+        ON c.day = g.day AND c.hour = g.hour
+), hist AS (
+    SELECT *, lag(calls, 7) OVER w AS h1, lag(calls, 14) OVER w AS h2, lag(calls, 21) OVER w AS h3,
+        lag(calls, 28) OVER w AS h4
+    FROM series WINDOW w AS (PARTITION BY hour ORDER BY day)
+), stats AS (
+    SELECT *, CASE WHEN h4 IS NOT NULL THEN (h1 + h2 + h3 + h4) / 4.0 END AS baseline FROM hist
+), zs AS (
+    SELECT *, sqrt(((h1 - baseline) ^ 2 + (h2 - baseline) ^ 2 + (h3 - baseline) ^ 2 + (h4 - baseline) ^ 2) / 4.0) AS sd
+    FROM stats
+)
+SELECT day, hour, calls, baseline,
+    CASE WHEN baseline IS NOT NULL AND sd <> 0 THEN (calls - baseline) / sd END AS z,
+    coalesce(abs(CASE WHEN baseline IS NOT NULL AND sd <> 0 THEN (calls - baseline) / sd END) >= 3, false) AS anomaly
+FROM zs
+"""
+
+ERLANG_STAFFING_SQL = FACTS_CTE + """
+, hourly AS (
+    SELECT day, hour, count(*) AS calls, avg(talk_seconds) FILTER (WHERE answered AND talk_seconds IS NOT NULL) AS aht
+    FROM facts WHERE direction = 'inbound' GROUP BY 1, 2
+), load AS (
+    SELECT *, calls * aht / 3600.0 AS erlangs FROM hourly WHERE aht IS NOT NULL AND aht > 0
+)
+SELECT l.day, l.hour, l.calls, l.aht, l.erlangs, CAST(a.agents AS INTEGER) AS agents
+FROM load l LEFT JOIN (
+    WITH RECURSIVE er(day, hour, erlangs, aht, n, b) AS (
+        SELECT day, hour, erlangs, aht, 0, CAST(1.0 AS DOUBLE) FROM load
+        UNION ALL
+        SELECT day, hour, erlangs, aht, n + 1, erlangs * b / ((n + 1) + erlangs * b) FROM er
+        WHERE n + 1 <= ceil(erlangs + 10 * sqrt(erlangs) + 30)
+    )
+    SELECT day, hour, min(n) AS agents FROM er
+    WHERE n > erlangs
+      AND 1 - (n * b / (n - erlangs * (1 - b))) * exp(-(n - erlangs) * 20 / aht) >= 0.8
+    GROUP BY 1, 2
+) a ON a.day = l.day AND a.hour = l.hour
+"""
+
+ROSTER_SCAN_SQL = """
+SELECT device_name, agent_name, CAST(extension AS VARCHAR) AS extension, team, shift, supervisor, start_date
+FROM agent_roster
+"""
+
+_SNAPSHOT_SELECT = """
+    cdrRecordType, globalCallID_callManagerId, globalCallID_callId, origLegCallIdentifier, dateTimeOrigination,
+    callingPartyNumber, origCause_value, destLegIdentifier, originalCalledPartyNumber, finalCalledPartyNumber,
+    destCause_value, dateTimeConnect, dateTimeDisconnect, lastRedirectDn, pkid, originalCalledPartyNumberPartition,
+    callingPartyNumberPartition, finalCalledPartyNumberPartition, lastRedirectDnPartition, duration, origDeviceName,
+    destDeviceName, comment, huntPilotDN, wasCallQueued, totalWaitTimeInQueue, originalCalledPartyPattern,
+    lastRedirectingPartyPattern, source_file, landed_at,
+    CASE WHEN regexp_matches(dateTimeOrigination, '^\\s*-?[0-9]+\\s*$')
+         THEN DATE '1970-01-01' + CAST(floor((CAST(regexp_extract(dateTimeOrigination, '-?[0-9]+') AS BIGINT) - 18000)
+              / 86400) AS INTEGER) END AS day
+"""
+
+CDR_INGEST_SQL = f"""
+SELECT {_SNAPSHOT_SELECT} FROM cdr_records WHERE cdrRecordType IS DISTINCT FROM 'INTEGER'
+"""
+
+CDR_SNAPSHOT_MERGE_SQL = f"""
+SELECT {_SNAPSHOT_SELECT} FROM (
+    SELECT *, row_number() OVER (PARTITION BY pkid ORDER BY landed_at DESC, source_file DESC) AS rn
+    FROM cdr_records WHERE cdrRecordType IS DISTINCT FROM 'INTEGER'
+) WHERE rn = 1
+"""
+
+CDR_STREAM_INGEST_SQL = ENRICHED_CTE + f"""
+SELECT {ENRICHED_COLUMNS_SQL}, source_file, landed_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY pkid ORDER BY landed_at, source_file) AS rn FROM enriched
+) WHERE rn = 1
+"""

@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskpulse.operators import hierarchy
+from deskpulse.operators import call_facts as call_facts_ops
+from deskpulse.operators import call_tickets, hierarchy, models
 from deskpulse.operators import ticket_metrics as metrics
 from deskpulse.operators import tickets as ops
 from deskpulse.sources.tables import DeskTables
@@ -167,3 +168,16 @@ def location_tree_paths(spark: SparkSession, root: str) -> DataFrame:
     """Location paths rebuilt from parent links, with live tickets under each node."""
     t = DeskTables(spark, root)
     return hierarchy.location_tree_paths(t.ticket_locations, ops.live_tickets(t.help_tickets))
+
+
+def ticket_category_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Suggested category bucket of live tickets opened after the split date."""
+    t = DeskTables(spark, root)
+    return models.ticket_category_classifier(t.help_tickets, t.ticket_categories)
+
+
+def calls_near_tickets(spark: SparkSession, root: str) -> DataFrame:
+    """Each live ticket's latest requester call in the hour before opening."""
+    t = DeskTables(spark, root)
+    call_rows = call_facts_ops.call_facts(t.cdr_records, t.agent_roster)
+    return call_tickets.calls_near_tickets(t.help_tickets, t.ticket_links, t.desk_users, call_rows)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from deskpulse.plans.call_sql import FACTS_CTE
+
 # Category levels and bucket of each category row.
 CATEGORY_DIMENSION_SQL = """
 SELECT id, cat_1, cat_2,
@@ -315,3 +317,32 @@ SELECT p.id, p.path, p.depth, CAST(coalesce((SELECT sum(n) FROM credited WHERE n
     CAST(coalesce(d.n, 0) AS BIGINT) AS direct_tickets
 FROM paths p LEFT JOIN direct d ON d.locations_id = p.id
 """
+
+CALLS_NEAR_TICKETS_SQL = FACTS_CTE + """
+, live AS (
+    SELECT id, date FROM help_tickets WHERE is_deleted = 0 AND status BETWEEN 1 AND 6
+), req AS (
+    SELECT tickets_id, users_id FROM (
+        SELECT *, row_number() OVER (PARTITION BY tickets_id
+                                     ORDER BY users_id NULLS FIRST, alternative_email NULLS FIRST) AS rn
+        FROM ticket_links WHERE type = 1
+    ) WHERE rn = 1
+), asked AS (
+    SELECT t.id, r.users_id, trim(u.mobile) AS number, epoch_us(t.date) // 1000000 + 18000 AS opened
+    FROM live t JOIN req r ON r.tickets_id = t.id JOIN desk_users u ON u.id = r.users_id
+    WHERE r.users_id <> 0 AND trim(u.mobile) <> ''
+), cand AS (
+    SELECT a.id, a.users_id, a.opened, f.pkid, f.started,
+        row_number() OVER (PARTITION BY a.id ORDER BY f.started DESC, f.pkid DESC) AS rn,
+        count(*) OVER (PARTITION BY a.id) AS n
+    FROM asked a JOIN facts f ON f.caller = a.number AND f.direction IN ('inbound', 'ivr')
+        AND f.started BETWEEN a.opened - 3600 AND a.opened
+)
+SELECT id, users_id, pkid, CAST(opened - started AS BIGINT) AS seconds_before, n AS calls_in_hour
+FROM cand WHERE rn = 1
+"""
+
+# History of daily reports for run dates 2026-01-01 to 2026-12-31: each ticket under the day after its opening.
+TICKET_REPORT_HISTORY_SQL = "SELECT CAST(Fecha_de_apertura AS DATE) + 1 AS report_date, * FROM (" + report_sql(
+    "2025-12-31 00:00:00", "2026-12-31 00:00:00"
+).replace("ORDER BY t.date_mod DESC NULLS LAST, t.id", "") + ")"
