@@ -24,21 +24,33 @@ def is_integer_text(text: Column) -> Column:
 
 
 def parse_integer_text(text: Column) -> Column:
-    """The 64-bit value of an integer text, null when it is not one."""
-    return F.when(text.rlike(INTEGER_TEXT), F.regexp_extract(text, r"-?[0-9]+", 0).try_cast("long"))
+    """The 64-bit value of an integer text, null when it is not one.
+
+    The pattern decides what is an integer (so '123.0' is not one); the cast,
+    which ignores surrounding white space, gives its value.
+    """
+    return F.when(text.rlike(INTEGER_TEXT), text.try_cast("long"))
+
+
+def _two_digits(value: Column) -> Column:
+    return F.lpad(value.cast("string"), 2, "0")
+
+
+def clock_text(seconds: Column, pad_hours: bool = True) -> Column:
+    """Render non-negative seconds as H:MM:SS, hours unbounded and zero-padded to two digits
+    when ``pad_hours``; null stays null.  Built from string functions, not a formatter, so it
+    stays cheap inside generated code."""
+    hours = F.floor(seconds / 3600).cast("string")
+    if pad_hours:
+        hours = F.when(F.length(hours) < 2, F.concat(F.lit("0"), hours)).otherwise(hours)
+    minutes = _two_digits(F.floor(F.pmod(seconds, F.lit(3600)) / 60))
+    secs = _two_digits(F.pmod(seconds, F.lit(60)))
+    return F.concat(hours, F.lit(":"), minutes, F.lit(":"), secs)
 
 
 def hms(seconds: Column) -> Column:
     """Render seconds as HH:MM:SS (hours may exceed two digits); null stays null."""
-    return F.when(
-        seconds.isNotNull(),
-        F.format_string(
-            "%02d:%02d:%02d",
-            F.floor(seconds / 3600),
-            F.floor(F.pmod(seconds, F.lit(3600)) / 60),
-            F.pmod(seconds, F.lit(60)),
-        ),
-    )
+    return clock_text(seconds, pad_hours=True)
 
 
 def local_seconds(epoch: Column, offset: int = UTC_OFFSET_SECONDS) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.config import CALL_RULES, CallRules
-from deskpulse.functions.epochs import local_date, local_hour
+from deskpulse.functions.epochs import clock_text, local_date, local_hour
 from deskpulse.operators.call_reports import route_class
 from deskpulse.operators.cdr import clean_records, first_copies
 
@@ -87,11 +87,7 @@ def facts_from_records(records: DataFrame, roster: DataFrame, rules: CallRules =
 
 
 def _clock(seconds):
-    return F.when(
-        seconds.isNotNull(),
-        F.format_string("%d:%02d:%02d", F.floor(seconds / 3600), F.floor(F.pmod(seconds, F.lit(3600)) / 60),
-                        F.pmod(seconds, F.lit(60))),
-    )
+    return clock_text(seconds, pad_hours=False)
 
 
 def call_durations(enriched_first: DataFrame, rules: CallRules = CALL_RULES) -> DataFrame:

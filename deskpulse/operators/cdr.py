@@ -11,16 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.config import CALL_RULES, CDR_RECORD_COLUMNS, ENRICHED_COLUMNS, CallRules
-from deskpulse.functions.epochs import (
-    hms,
-    is_integer_text,
-    local_clock,
-    local_date,
-    parse_integer_text,
-    seconds_within_day,
-    whole_days,
-)
+from deskpulse.config import CALL_RULES, ENRICHED_COLUMNS, CallRules
+from deskpulse.functions.epochs import hms, is_integer_text, parse_integer_text, whole_days
 
 EPOCH_COLUMNS = ("dateTimeOrigination", "dateTimeConnect", "dateTimeDisconnect")
 
@@ -70,33 +62,47 @@ def split_records(raw: DataFrame, rules: CallRules = CALL_RULES) -> tuple[DataFr
     return clean_records(raw, rules), reject_records(raw, rules)
 
 
-def _duration_columns(stem: str, seconds: Column, rules: CallRules) -> dict[str, Column]:
-    within = seconds_within_day(seconds, rules.max_days)
-    return {
-        stem: seconds,
-        f"{stem}_days": whole_days(seconds),
-        f"{stem}_time": hms(within),
-        f"{stem}_seconds": within,
-    }
-
-
 def with_call_times(clean: DataFrame, rules: CallRules = CALL_RULES) -> DataFrame:
-    """Add local dates and times of the three epochs and the talk and ring durations."""
+    """Add local dates and times of the three epochs and the talk and ring durations.
+
+    Intermediate values are staged as columns, each computed once, so the
+    generated code stays small instead of repeating nested expressions.
+    """
     o, c, d = (F.col(n) for n in EPOCH_COLUMNS)
     offset = rules.utc_offset_seconds
-    connect_or_end = F.when(c == 0, d).otherwise(c)
-    disconnect = F.nullif(d, F.lit(0))
-    columns: dict[str, Column] = {
-        "dateTimeOrigination_date": local_date(o, offset),
-        "dateTimeOrigination_hour": local_clock(o, offset),
-        "dateTimeConnect_date": local_date(connect_or_end, offset),
-        "dateTimeConnect_hour": local_clock(connect_or_end, offset),
-        "dateTimeDisconnect_date": local_date(disconnect, offset),
-        "dateTimeDisconnect_hour": local_clock(disconnect, offset),
-    }
-    columns.update(_duration_columns("Disconnect_Connect", F.when(c == 0, F.lit(0).cast("long")).otherwise(d - c), rules))
-    columns.update(_duration_columns("Dur_timbrado", connect_or_end - o, rules))
-    return clean.withColumns(columns)
+    day = F.lit(86400)
+    staged = clean.withColumns({
+        "_ce": F.when(c == 0, d).otherwise(c),
+        "_dd": F.nullif(d, F.lit(0)),
+        "Disconnect_Connect": F.when(c == 0, F.lit(0).cast("long")).otherwise(d - c),
+    }).withColumns({
+        "Dur_timbrado": F.col("_ce") - o,
+        "_lo": o - offset,
+        "_lc": F.col("_ce") - offset,
+        "_ld": F.col("_dd") - offset,
+    })
+    staged = staged.withColumns({
+        "Disconnect_Connect_days": whole_days(F.col("Disconnect_Connect")),
+        "Dur_timbrado_days": whole_days(F.col("Dur_timbrado")),
+        "_lo_day": F.floor(F.col("_lo") / day),
+        "_lc_day": F.floor(F.col("_lc") / day),
+        "_ld_day": F.floor(F.col("_ld") / day),
+    })
+    within = {}
+    for stem in ("Disconnect_Connect", "Dur_timbrado"):
+        days = F.col(f"{stem}_days")
+        within[f"{stem}_seconds"] = F.when(days.between(0, rules.max_days), F.col(stem) - days * day)
+    staged = staged.withColumns(within).withColumns({
+        "dateTimeOrigination_date": F.date_from_unix_date(F.col("_lo_day").try_cast("int")),
+        "dateTimeOrigination_hour": hms(F.col("_lo") - F.col("_lo_day") * day),
+        "dateTimeConnect_date": F.date_from_unix_date(F.col("_lc_day").try_cast("int")),
+        "dateTimeConnect_hour": hms(F.col("_lc") - F.col("_lc_day") * day),
+        "dateTimeDisconnect_date": F.date_from_unix_date(F.col("_ld_day").try_cast("int")),
+        "dateTimeDisconnect_hour": hms(F.col("_ld") - F.col("_ld_day") * day),
+        "Disconnect_Connect_time": hms(F.col("Disconnect_Connect_seconds")),
+        "Dur_timbrado_time": hms(F.col("Dur_timbrado_seconds")),
+    })
+    return staged.drop("_ce", "_dd", "_lo", "_lc", "_ld", "_lo_day", "_lc_day", "_ld_day")
 
 
 def enrich(raw: DataFrame, rules: CallRules = CALL_RULES, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -125,4 +131,3 @@ def deduplicated_enriched(raw: DataFrame, rules: CallRules = CALL_RULES) -> Data
     return first_copies(enrich(raw, rules, keep=("source_file", "landed_at")))
 
 
-RAW_COLUMNS = CDR_RECORD_COLUMNS
