@@ -68,7 +68,10 @@ def extension_set(roster: DataFrame, rules: CallRules = CALL_RULES) -> DataFrame
     from_roster = roster.select(trimmed.alias("extension")).filter(
         F.col("extension").isNotNull() & (F.col("extension") != "")
     )
-    switchboards = spark.createDataFrame([(n,) for n in rules.switchboard_numbers], "extension string")
+    # Built from a one-row range rather than a local list: the planner knows its size,
+    # so the extension set stays broadcastable and the call table is never shuffled for it.
+    numbers = F.array(*[F.lit(n) for n in rules.switchboard_numbers]).cast("array<string>")
+    switchboards = spark.range(1).select(F.explode(numbers).alias("extension"))
     return from_roster.unionByName(switchboards).distinct()
 
 
