@@ -16,7 +16,7 @@ from deskpulse.config import CALL_RULES, CallRules
 from deskpulse.functions.epochs import month_text
 from deskpulse.operators.call_reports import is_external
 
-_OUTSIDE = ("inbound", "ivr")
+OUTSIDE_DIRECTIONS = ("inbound", "ivr")
 
 
 def _count_if(condition: Column) -> Column:
@@ -94,7 +94,7 @@ def route_class_mix(facts: DataFrame) -> DataFrame:
 
 def outside_calls(facts: DataFrame, rules: CallRules = CALL_RULES) -> DataFrame:
     """Inbound and IVR calls from outside numbers."""
-    return facts.filter(F.col("direction").isin(*_OUTSIDE) & is_external(F.col("caller"), rules))
+    return facts.filter(F.col("direction").isin(*OUTSIDE_DIRECTIONS) & is_external(F.col("caller"), rules))
 
 
 def top_per_group(counts: DataFrame, group: str, item: str, measure: str, k: int, shards: int = 64) -> DataFrame:
@@ -162,7 +162,7 @@ def ring_time_quantiles(facts: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile ring time per day and direction (inbound, IVR)."""
     ring = F.col("ring_seconds")
     return (
-        facts.filter(F.col("direction").isin(*_OUTSIDE) & ring.isNotNull())
+        facts.filter(F.col("direction").isin(*OUTSIDE_DIRECTIONS) & ring.isNotNull())
         .groupBy("day", "direction")
         .agg(
             F.count(F.lit(1)).alias("calls"),
