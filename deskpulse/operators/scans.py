@@ -56,7 +56,8 @@ def keyed_running(
     """Add each spec's running aggregate per key along ``order``.
 
     ``bucket`` must not decrease along ``order`` (a time bucket when the order
-    starts with time).  With ``reverse`` the aggregates run from the end: each
+    starts with time).  Keys must not be null: the carry from earlier buckets
+    is joined on the key, so a null key would see only its own bucket.  With ``reverse`` the aggregates run from the end: each
     row sees the rows after (and maybe at) it.
     """
     staged = df.withColumn("_bucket", bucket).withColumns({f"_v_{s.out}": s.value for s in specs})
@@ -79,3 +80,44 @@ def keyed_running(
     result = joined.withColumns({s.out: _combine(s.op, F.col(f"_w_{s.out}"), F.col(f"_c_{s.out}")) for s in specs})
     helper = ["_bucket", *[f"_{p}_{s.out}" for s in specs for p in ("v", "w", "c")]]
     return result.drop(*helper)
+
+
+def grouped_quantile(
+    df: DataFrame,
+    keys: list[str],
+    value: str,
+    q: float,
+    bucket: Column | None = None,
+    out: str = "quantile",
+) -> DataFrame:
+    """Exact ``q`` quantile of ``value`` per group, interpolated linearly as ``percentile`` does.
+
+    A percentile aggregate keeps every distinct value of a group in one task,
+    which fails when one group holds a large share of the rows.  Here the
+    rows are first counted per distinct value (spread by value), a bucketed
+    running count then gives each distinct value the positions it covers,
+    and only the one or two values at the quantile's position are kept.
+    ``bucket`` must not decrease with the value (default: its floor).  Null
+    values are ignored; a group with only nulls is absent.  Keys must not be
+    null.
+    """
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    totals = counts.groupBy(*keys).agg(F.sum("_n").alias("_total"))
+    scanned = keyed_running(
+        counts, keys, F.floor(F.col(value)) if bucket is None else bucket, [F.col(value)],
+        [Running("_cum", F.col("_n"), "sum")],
+    )
+    position = (F.col("_total") - 1) * F.lit(q)
+    lower, upper = F.floor(position), F.ceil(position)
+
+    def covers(p: Column) -> Column:
+        # A distinct value covers the 0-based sorted positions cum - n .. cum - 1.
+        return (F.col("_cum") - F.col("_n") <= p) & (p <= F.col("_cum") - 1)
+
+    picked = scanned.join(totals, keys).filter(covers(lower) | covers(upper)).groupBy(*keys).agg(
+        F.min(F.when(covers(lower), F.col(value))).alias("_lo"),
+        F.max(F.when(covers(upper), F.col(value))).alias("_hi"),
+        F.max(position - lower).alias("_frac"),
+    )
+    interpolated = F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_frac")
+    return picked.select(*keys, interpolated.cast("double").alias(out))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from deskpulse.config import TICKET_RULES, TicketRules
 from deskpulse.functions.epochs import month_text
 from deskpulse.functions.rules import exact_label
-from deskpulse.operators.scans import Running, keyed_running
+from deskpulse.operators.scans import Running, grouped_quantile, keyed_running
 from deskpulse.operators.tickets import live_tickets, ticket_service_levels, user_names, with_bucket
 
 
@@ -75,11 +75,13 @@ def resolution_time(tickets: DataFrame, categories: DataFrame, rules: TicketRule
     ).select("id", "date", "solvedate", "itilcategories_id")
     hours = _exact_seconds(F.col("date"), F.col("solvedate")) / 3600.0
     rows = with_bucket(solved, categories, rules).withColumns({"hours": hours, "month": month_text(F.col("solvedate"))})
-    return rows.groupBy("month", "bucket").agg(
+    summary = rows.groupBy("month", "bucket").agg(
         F.count(F.lit(1)).alias("solved"),
         F.avg("hours").cast("double").alias("avg_hours"),
-        F.percentile(F.col("hours"), 0.5).cast("double").alias("median_hours"),
     )
+    # The median is exact but never holds a (month, bucket) group in one task.
+    median = grouped_quantile(rows, ["month", "bucket"], "hours", 0.5, out="median_hours")
+    return summary.join(median, ["month", "bucket"], "left")
 
 
 def technician_workload(tickets: DataFrame, tasks: DataFrame, users: DataFrame,

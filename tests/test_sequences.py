@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from deskpulse.operators.call_sequences import interval_peaks
-from deskpulse.operators.scans import Running, keyed_running
+from deskpulse.operators.scans import Running, grouped_quantile, keyed_running
 
 
 def _rows(seed: int = 7) -> list[tuple]:
@@ -78,3 +78,25 @@ def test_interval_peaks_equal_brute_force(spark):
     df = spark.createDataFrame(rows, "key string, start long, end long")
     got = {r["key"]: (r["peak"], r["peak_t"]) for r in interval_peaks(df, ["key"]).collect()}
     assert got == _brute_peaks(rows)
+
+
+@pytest.mark.parametrize("q", [0.0, 0.25, 0.5, 0.9, 1.0])
+def test_grouped_quantile_equals_percentile(spark, q):
+    # Made-up values: one group holds half the rows; values repeat, go negative and are sometimes missing.
+    rng = random.Random(11)
+    rows = []
+    for i in range(800):
+        group = "hot" if i % 2 else f"g{i % 9}"
+        value = None if rng.random() < 0.05 else rng.choice([rng.uniform(-30, 300), float(rng.randrange(5))])
+        rows.append((group, value))
+    rows += [("single", 4.5), ("pair", 1.0), ("pair", 2.0), ("nulls", None)]
+    df = spark.createDataFrame(rows, "grp string, v double")
+    got = {r["grp"]: r["quantile"] for r in grouped_quantile(df, ["grp"], "v", q).collect()}
+    expected = {
+        r["grp"]: r["p"]
+        for r in df.groupBy("grp").agg(F.percentile("v", q).alias("p")).collect()
+        if r["p"] is not None
+    }
+    assert got.keys() == expected.keys()
+    for group, value in expected.items():
+        assert got[group] == pytest.approx(value, rel=1e-12, abs=1e-9)
