@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from deskpulse.config import CALL_RULES, CallRules
 from deskpulse.functions.epochs import month_text
 from deskpulse.operators.call_reports import is_external
+from deskpulse.operators.scans import grouped_quantiles
 
 OUTSIDE_DIRECTIONS = ("inbound", "ivr")
 
@@ -44,6 +45,29 @@ def agent_daily_calls(facts: DataFrame) -> DataFrame:
     )
 
 
+def agent_handle_time_daily(facts: DataFrame) -> DataFrame:
+    """Per agent device and day: answered calls and their mean, median and 90th percentile talk seconds.
+
+    The quantiles are exact; they are computed from counts per distinct talk
+    time with a bucketed scan, so a device carrying a large share of all
+    calls is not held in one task.
+    """
+    answered = facts.filter(
+        F.col("direction").isin("inbound", "outbound") & F.col("answered") & F.col("agent_device").isNotNull()
+        & F.col("day").isNotNull() & F.col("talk_seconds").isNotNull()
+    ).select("agent_device", "day", "talk_seconds")
+    keys = ["agent_device", "day"]
+    summary = answered.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("answered_calls"),
+        F.avg("talk_seconds").cast("double").alias("avg_talk_seconds"),
+    )
+    spread = grouped_quantiles(
+        answered, keys, "talk_seconds", {"median_talk_seconds": 0.5, "p90_talk_seconds": 0.9},
+        bucket=F.floor(F.col("talk_seconds") / 60),
+    )
+    return summary.join(spread, keys, "left")
+
+
 def hourly_call_volume(facts: DataFrame) -> DataFrame:
     """Per local day, hour and direction: calls, answered, talk time and mean ring time."""
     return facts.groupBy("day", "hour", "direction").agg(

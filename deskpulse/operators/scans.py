@@ -82,24 +82,23 @@ def keyed_running(
     return result.drop(*helper)
 
 
-def grouped_quantile(
+def grouped_quantiles(
     df: DataFrame,
     keys: list[str],
     value: str,
-    q: float,
+    quantiles: dict[str, float],
     bucket: Column | None = None,
-    out: str = "quantile",
 ) -> DataFrame:
-    """Exact ``q`` quantile of ``value`` per group, interpolated linearly as ``percentile`` does.
-
-    A percentile aggregate keeps every distinct value of a group in one task,
-    which fails when one group holds a large share of the rows.  Here the
-    rows are first counted per distinct value (spread by value), a bucketed
-    running count then gives each distinct value the positions it covers,
-    and only the one or two values at the quantile's position are kept.
-    ``bucket`` must not decrease with the value (default: its floor).  Null
-    values are ignored; a group with only nulls is absent.  Keys must not be
-    null.
+    """Exact quantiles of ``value`` per group, interpolated linearly as ``percentile`` does.
+
+    ``quantiles`` maps each output column to its fraction.  A percentile
+    aggregate keeps every distinct value of a group in one task, which fails
+    when one group holds a large share of the rows.  Here the rows are first
+    counted per distinct value (spread by value), one bucketed running count
+    then gives each distinct value the sorted positions it covers, and only
+    the values at the quantiles' positions are kept.  ``bucket`` must not
+    decrease with the value (default: its floor).  Null values are ignored;
+    a group with only nulls is absent.  Keys must not be null.
     """
     counts = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
     totals = counts.groupBy(*keys).agg(F.sum("_n").alias("_total"))
@@ -107,17 +106,36 @@ def grouped_quantile(
         counts, keys, F.floor(F.col(value)) if bucket is None else bucket, [F.col(value)],
         [Running("_cum", F.col("_n"), "sum")],
     )
-    position = (F.col("_total") - 1) * F.lit(q)
-    lower, upper = F.floor(position), F.ceil(position)
 
     def covers(p: Column) -> Column:
         # A distinct value covers the 0-based sorted positions cum - n .. cum - 1.
         return (F.col("_cum") - F.col("_n") <= p) & (p <= F.col("_cum") - 1)
 
-    picked = scanned.join(totals, keys).filter(covers(lower) | covers(upper)).groupBy(*keys).agg(
-        F.min(F.when(covers(lower), F.col(value))).alias("_lo"),
-        F.max(F.when(covers(upper), F.col(value))).alias("_hi"),
-        F.max(position - lower).alias("_frac"),
-    )
-    interpolated = F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_frac")
-    return picked.select(*keys, interpolated.cast("double").alias(out))
+    wanted = F.lit(False)
+    parts = []
+    outputs = []
+    for name, q in quantiles.items():
+        position = (F.col("_total") - 1) * F.lit(q)
+        lower, upper = F.floor(position), F.ceil(position)
+        wanted = wanted | covers(lower) | covers(upper)
+        parts += [
+            F.min(F.when(covers(lower), F.col(value))).alias(f"_lo_{name}"),
+            F.max(F.when(covers(upper), F.col(value))).alias(f"_hi_{name}"),
+            F.max(position - lower).alias(f"_frac_{name}"),
+        ]
+        lo, hi = F.col(f"_lo_{name}"), F.col(f"_hi_{name}")
+        outputs.append((lo + (hi - lo) * F.col(f"_frac_{name}")).cast("double").alias(name))
+    picked = scanned.join(totals, keys).filter(wanted).groupBy(*keys).agg(*parts)
+    return picked.select(*keys, *outputs)
+
+
+def grouped_quantile(
+    df: DataFrame,
+    keys: list[str],
+    value: str,
+    q: float,
+    bucket: Column | None = None,
+    out: str = "quantile",
+) -> DataFrame:
+    """Exact ``q`` quantile of ``value`` per group; see ``grouped_quantiles``."""
+    return grouped_quantiles(df, keys, value, {out: q}, bucket)

@@ -83,6 +83,11 @@ def agent_daily_calls(spark: SparkSession, root: str) -> DataFrame:
     return metrics.agent_daily_calls(facts(spark, root))
 
 
+def agent_handle_time_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily answered calls and talk-time spread (mean, median, 90th percentile) per agent device."""
+    return metrics.agent_handle_time_daily(facts(spark, root))
+
+
 def hourly_call_volume(spark: SparkSession, root: str) -> DataFrame:
     """Calls per local day, hour and direction."""
     return metrics.hourly_call_volume(facts(spark, root))

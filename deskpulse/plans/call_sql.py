@@ -204,6 +204,16 @@ SELECT agent_device, day,
 FROM facts WHERE direction IN ('inbound', 'outbound') GROUP BY agent_device, day
 """
 
+AGENT_HANDLE_TIME_DAILY_SQL = FACTS_CTE + """
+SELECT agent_device, day, count(*) AS answered_calls, avg(talk_seconds) AS avg_talk_seconds,
+    CAST(quantile_cont(talk_seconds, 0.5) AS DOUBLE) AS median_talk_seconds,
+    CAST(quantile_cont(talk_seconds, 0.9) AS DOUBLE) AS p90_talk_seconds
+FROM facts
+WHERE direction IN ('inbound', 'outbound') AND answered AND agent_device IS NOT NULL AND day IS NOT NULL
+    AND talk_seconds IS NOT NULL
+GROUP BY agent_device, day
+"""
+
 HOURLY_CALL_VOLUME_SQL = FACTS_CTE + """
 SELECT day, hour, direction, count(*) AS calls, count(*) FILTER (WHERE answered) AS answered,
     CAST(coalesce(sum(talk_seconds), 0) AS BIGINT) AS talk_seconds, avg(ring_seconds) AS avg_ring_seconds

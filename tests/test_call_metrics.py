@@ -8,7 +8,7 @@ from deskpulse.plans import call_queries, call_sql
 from tests.oracle import assert_same_rows
 
 NAMES = [
-    "call_facts", "agent_daily_calls", "hourly_call_volume", "ivr_daily_summary", "extension_answer_rate",
+    "call_facts", "agent_daily_calls", "agent_handle_time_daily", "hourly_call_volume", "ivr_daily_summary", "extension_answer_rate",
     "route_class_mix", "top_external_callers", "call_leg_chains", "talk_time_histogram", "frequent_numbers",
     "agent_monthly_rank", "service_level_daily", "monthly_call_kpis", "repeat_callers", "caller_sessions",
     "unanswered_callbacks", "agent_call_gaps", "agent_peak_concurrency", "trunk_peak_concurrency",
