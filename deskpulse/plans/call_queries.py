@@ -178,6 +178,11 @@ def agent_call_gaps(spark: SparkSession, root: str) -> DataFrame:
     return sequences.agent_call_gaps(facts(spark, root))
 
 
+def agent_handoffs(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly handoffs between agent softphones within one call."""
+    return sequences.agent_handoffs(facts(spark, root))
+
+
 def agent_peak_concurrency(spark: SparkSession, root: str) -> DataFrame:
     """Most simultaneous answered calls per agent device and day."""
     return sequences.agent_peak_concurrency(facts(spark, root))

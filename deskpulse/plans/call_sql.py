@@ -257,6 +257,15 @@ SELECT call_id, count(*) AS legs, array_to_string(list_sort(list(DISTINCT direct
 FROM facts GROUP BY call_id
 """
 
+AGENT_HANDOFFS_SQL = FACTS_CTE + """
+, seq AS (
+    SELECT day, agent_device, lag(agent_device) OVER (PARTITION BY call_id ORDER BY started, pkid) AS prev
+    FROM facts WHERE call_id IS NOT NULL AND agent_device IS NOT NULL AND started IS NOT NULL
+)
+SELECT strftime(day, '%Y-%m') AS month, prev AS from_device, agent_device AS to_device, count(*) AS handoffs
+FROM seq WHERE prev IS NOT NULL AND prev <> agent_device GROUP BY 1, 2, 3
+"""
+
 TALK_TIME_HISTOGRAM_SQL = FACTS_CTE + """
 SELECT direction, low, high, count(*) AS calls, count(*) / sum(count(*)) OVER (PARTITION BY direction) AS share
 FROM (

@@ -11,7 +11,7 @@ NAMES = [
     "call_facts", "agent_daily_calls", "agent_handle_time_daily", "hourly_call_volume", "ivr_daily_summary", "extension_answer_rate",
     "route_class_mix", "top_external_callers", "call_leg_chains", "talk_time_histogram", "frequent_numbers",
     "agent_monthly_rank", "service_level_daily", "monthly_call_kpis", "repeat_callers", "caller_sessions",
-    "unanswered_callbacks", "agent_call_gaps", "agent_peak_concurrency", "trunk_peak_concurrency",
+    "unanswered_callbacks", "agent_call_gaps", "agent_handoffs", "agent_peak_concurrency", "trunk_peak_concurrency",
     "call_durations", "ivr_port_load", "roster_unmatched_devices", "queue_wait_daily", "cdr_duplicate_records",
     "late_cdr_rows", "cdr_quality_summary", "cdr_file_audit", "cdr_year_scan",
 ]
