@@ -84,6 +84,32 @@ def resolution_time(tickets: DataFrame, categories: DataFrame, rules: TicketRule
     return summary.join(median, ["month", "bucket"], "left")
 
 
+def work_after_solution(tickets: DataFrame, tasks: DataFrame, categories: DataFrame,
+                        rules: TicketRules = TICKET_RULES) -> DataFrame:
+    """Per month of solution and category bucket: solved tickets, and how many had a task logged after solving.
+
+    A task dated after the solution time means the ticket needed more work,
+    so the share is a reopen signal.  Tasks are first reduced to their latest
+    date per ticket (partial aggregation, so a ticket with very many tasks is
+    spread over many tasks of the job), then joined one-to-one to tickets.
+    """
+    solved = live_tickets(tickets, rules).filter(F.col("solvedate").isNotNull()).select(
+        "id", "solvedate", "itilcategories_id"
+    )
+    last_task = tasks.filter(F.col("date").isNotNull()).groupBy("tickets_id").agg(
+        F.max("date").alias("_last_task")
+    )
+    joined = with_bucket(solved, categories, rules).join(
+        last_task, F.col("id") == F.col("tickets_id"), "left"
+    )
+    after = F.coalesce(F.col("_last_task") > F.col("solvedate"), F.lit(False))
+    return joined.groupBy(month_text(F.col("solvedate")).alias("month"), "bucket").agg(
+        F.count(F.lit(1)).alias("solved"),
+        F.count(F.when(after, F.lit(1))).alias("worked_after"),
+        (F.count(F.when(after, F.lit(1))) / F.count(F.lit(1))).cast("double").alias("share_worked_after"),
+    )
+
+
 def technician_workload(tickets: DataFrame, tasks: DataFrame, users: DataFrame,
                         rules: TicketRules = TICKET_RULES) -> DataFrame:
     """Weekly tickets last updated and closed, tasks and hours logged, per user.

@@ -101,6 +101,12 @@ def ticket_resolution_time(spark: SparkSession, root: str) -> DataFrame:
     return metrics.resolution_time(t.help_tickets, t.ticket_categories)
 
 
+def work_after_solution(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly share of solved tickets that still had a task logged after solving, per category bucket."""
+    t = DeskTables(spark, root)
+    return metrics.work_after_solution(t.help_tickets, t.ticket_tasks, t.ticket_categories)
+
+
 def technician_workload(spark: SparkSession, root: str) -> DataFrame:
     """Weekly technician workload."""
     t = DeskTables(spark, root)

@@ -145,6 +145,16 @@ SELECT strftime(solvedate, '%Y-%m') AS month, bucket, count(*) AS solved,
 FROM live WHERE solvedate IS NOT NULL AND solvedate >= date GROUP BY 1, 2
 """
 
+WORK_AFTER_SOLUTION_SQL = BUCKETED_CTE + """
+, last_task AS (SELECT tickets_id, max(date) AS last_task FROM ticket_tasks WHERE date IS NOT NULL GROUP BY 1)
+SELECT strftime(l.solvedate, '%Y-%m') AS month, l.bucket, count(*) AS solved,
+    count(*) FILTER (WHERE lt.last_task > l.solvedate) AS worked_after,
+    CAST(count(*) FILTER (WHERE lt.last_task > l.solvedate) AS DOUBLE) / count(*) AS share_worked_after
+FROM live l LEFT JOIN last_task lt ON lt.tickets_id = l.id
+WHERE l.solvedate IS NOT NULL
+GROUP BY 1, 2
+"""
+
 TECHNICIAN_WORKLOAD_SQL = """
 WITH rows AS (
     SELECT users_id_lastupdater AS users_id, CAST(date_trunc('week', date_mod) AS DATE) AS week, 1 AS upd,
