@@ -77,10 +77,20 @@ def local_hour(epoch: Column, offset: int = UTC_OFFSET_SECONDS) -> Column:
 _NTZ_EPOCH = _dt.datetime(1970, 1, 1)
 
 
+def ntz_literal(value: _dt.datetime | _dt.date) -> Column:
+    """A zone-less timestamp literal of a wall time (a date means its midnight).
+
+    Built from text: a Python datetime literal is a zoned timestamp, and casting
+    it to a zone-less one would shift it by the session time zone.
+    """
+    if not isinstance(value, _dt.datetime):
+        value = _dt.datetime(value.year, value.month, value.day)
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def ntz_from_seconds(seconds: Column) -> Column:
     """A zone-less timestamp that is ``seconds`` after 1970-01-01 00:00:00."""
-    base = F.lit(_NTZ_EPOCH).cast("timestamp_ntz")
-    return base + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+    return ntz_literal(_NTZ_EPOCH) + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
 
 
 def local_wall_time(epoch: Column, offset: int = UTC_OFFSET_SECONDS) -> Column:
@@ -90,7 +100,7 @@ def local_wall_time(epoch: Column, offset: int = UTC_OFFSET_SECONDS) -> Column:
 
 def seconds_since_epoch(ts_ntz: Column) -> Column:
     """Whole seconds from 1970-01-01 00:00:00 to a zone-less timestamp."""
-    return F.timestamp_diff("SECOND", F.lit(_NTZ_EPOCH).cast("timestamp_ntz"), ts_ntz)
+    return F.timestamp_diff("SECOND", ntz_literal(_NTZ_EPOCH), ts_ntz)
 
 
 def epoch_of_local(ts_ntz: Column, offset: int = UTC_OFFSET_SECONDS) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.config import TICKET_RULES, TicketRules
-from deskpulse.functions.epochs import month_text
+from deskpulse.functions.epochs import month_text, ntz_literal
 from deskpulse.functions.rules import exact_label
 from deskpulse.operators.scans import Running, grouped_quantile, keyed_running
 from deskpulse.operators.tickets import live_tickets, ticket_service_levels, user_names, with_bucket
@@ -217,7 +217,7 @@ def repeat_requesters(tickets: DataFrame, links: DataFrame, window_seconds: int
 def sla_breach(tickets: DataFrame, slas: DataFrame, olas: DataFrame, as_of: dt.datetime,
                rules: TicketRules = TICKET_RULES) -> DataFrame:
     """Live tickets with a time-to-resolve target that missed it, as of a moment."""
-    moment = F.lit(as_of).cast("timestamp_ntz")
+    moment = ntz_literal(as_of)
     live = live_tickets(tickets, rules).filter(F.col("date") <= moment).select("id", "date", "solvedate")
     targets = ticket_service_levels(tickets, slas, olas, rules).select(
         F.col("id").alias("_id"), "target_seconds"

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.config import TICKET_RULES, TicketRules
+from deskpulse.functions.epochs import ntz_literal
 from deskpulse.functions.people import category_bucket, path_level, person_name, status_label
 from deskpulse.functions.rules import exact_label
 
@@ -46,7 +47,7 @@ def live_tickets(tickets: DataFrame, rules: TicketRules = TICKET_RULES) -> DataF
 
 
 def _midnight(day: dt.date) -> Column:
-    return F.lit(dt.datetime(day.year, day.month, day.day)).cast("timestamp_ntz")
+    return ntz_literal(day)
 
 
 def opened_between(tickets: DataFrame, first_day: dt.date, last_day: dt.date, column: str = "date") -> DataFrame:
