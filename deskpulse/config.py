@@ -45,6 +45,9 @@ class CallRules:
     type_row_marker: str = "INTEGER"
     # Value of the constant IVR channel column.
     ivr_channel: str = "IVR"
+    # When true, a zero origination epoch takes the disconnect epoch for the origination date and time;
+    # the desk's reports never did, so epoch 0 shows as 1969-12-31 19:00:00 by default.
+    origination_fallback: bool = False
 
 
 @dataclass(frozen=True)
@@ -69,6 +72,9 @@ class TicketRules:
         (2, "PEDAGÓGICA", "APRENDO EN CASA"),
     )
     category_default: str = "SIN DEFINICION"
+    # When true, category rules match ignoring case and accents (UNICODE_CI_AI collation),
+    # so 'Perueduca' matches 'PERÚEDUCA'; by default matching is on exact upper-cased code points.
+    accent_insensitive: bool = False
     # Link type of requesters in the ticket-user bridge.
     requester_link_type: int = 1
     # Separator of the requester list.

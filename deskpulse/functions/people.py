@@ -25,8 +25,15 @@ def path_level(path: Column, level: int, separator: str = ">") -> Column:
 
 
 def category_bucket(cat_1: Column, cat_2: Column, rules: TicketRules = TICKET_RULES) -> Column:
-    """Report bucket of a category from its upper-cased first two levels; first rule wins."""
-    levels = {1: F.upper(cat_1), 2: F.upper(cat_2)}
+    """Report bucket of a category from its upper-cased first two levels; first rule wins.
+
+    With ``rules.accent_insensitive`` the levels are compared under the
+    UNICODE_CI_AI collation, so case and accents are ignored.
+    """
+    if rules.accent_insensitive:
+        levels = {1: F.collate(cat_1, "UNICODE_CI_AI"), 2: F.collate(cat_2, "UNICODE_CI_AI")}
+    else:
+        levels = {1: F.upper(cat_1), 2: F.upper(cat_2)}
     branches = [(levels[level].contains(pattern), bucket) for level, pattern, bucket in rules.category_rules]
     return first_match(((F.coalesce(cond, F.lit(False)), bucket) for cond, bucket in branches), rules.category_default)
 

@@ -77,7 +77,7 @@ def with_call_times(clean: DataFrame, rules: CallRules = CALL_RULES) -> DataFram
         "Disconnect_Connect": F.when(c == 0, F.lit(0).cast("long")).otherwise(d - c),
     }).withColumns({
         "Dur_timbrado": F.col("_ce") - o,
-        "_lo": o - offset,
+        "_lo": (F.when(o == 0, d).otherwise(o) if rules.origination_fallback else o) - offset,
         "_lc": F.col("_ce") - offset,
         "_ld": F.col("_dd") - offset,
     })
@@ -105,8 +105,28 @@ def with_call_times(clean: DataFrame, rules: CallRules = CALL_RULES) -> DataFram
     return staged.drop("_ce", "_dd", "_lo", "_lc", "_ld", "_lo_day", "_lc_day", "_ld_day")
 
 
-def enrich(raw: DataFrame, rules: CallRules = CALL_RULES, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Enriched call layout (30 columns) plus pkid, and any ``keep`` columns after it."""
+def require_clean(raw: DataFrame, rules: CallRules = CALL_RULES) -> None:
+    """Raise ValueError when any non-type row has an epoch that is not an integer.
+
+    Runs a job that stops at the first bad row; use it where a bad feed must
+    stop the run instead of sending rows to the rejects table.
+    """
+    bad = reject_records(raw, rules).limit(1).collect()
+    if bad:
+        row = bad[0]
+        raise ValueError(f"call record {row['pkid']!r} in {row['source_file']!r} has {row['bad_column']} = "
+                         f"{row['bad_value']!r}, which is not an integer epoch")
+
+
+def enrich(raw: DataFrame, rules: CallRules = CALL_RULES, keep: tuple[str, ...] = (),
+           strict: bool = False) -> DataFrame:
+    """Enriched call layout (30 columns) plus pkid, and any ``keep`` columns after it.
+
+    Rows with a bad epoch are left out (``reject_records`` lists them); with
+    ``strict`` the first such row raises instead (see ``require_clean``).
+    """
+    if strict:
+        require_clean(raw, rules)
     df = with_call_times(clean_records(raw, rules), rules)
     return df.select(*ENRICHED_COLUMNS, "pkid", *keep)
 
