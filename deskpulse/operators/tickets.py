@@ -140,11 +140,9 @@ def ticket_report(
     requesters = requester_choice(selected_links, rules)
     with_requester = selected.join(requesters, selected["id"] == requesters["tickets_id"], "left").drop("tickets_id")
 
-    needed = (
-        with_requester.select(F.col("users_id_recipient").alias("id"))
-        .unionByName(with_requester.select(F.col("users_id_lastupdater").alias("id")))
-        .unionByName(with_requester.select(F.col("requester_id").alias("id")))
-    )
+    # The user ids the selected tickets mention, from one pass over them (an explode, not a union of three).
+    mentioned = F.array(F.col("users_id_recipient"), F.col("users_id_lastupdater"), F.col("requester_id"))
+    needed = with_requester.select(F.explode(mentioned).alias("id"))
     names = user_names(users, needed)
     df = _lookup(with_requester, names, "users_id_recipient", "writer_name")
     df = _lookup(df, names, "users_id_lastupdater", "tech_name")
