@@ -1,4 +1,4 @@
-"""Properties: enrichment time columns equal plain date arithmetic; results ignore time zone and partition count."""
+"""Properties: enrichment equals date arithmetic; reports keep their invariants; results ignore time zone and partitions."""
 
 from __future__ import annotations
 
@@ -99,3 +99,23 @@ def test_partition_count_does_not_change_results(spark, odd, query):
             assert _rows(query(spark, odd)) == base
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_report_invariants_on_the_tables(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    # One row per ticket, even where the links repeat a ticket.
+    ids = [r["ID"] for r in ticket_queries.ticket_report(spark, root).select("ID").collect()]
+    assert len(ids) == len(set(ids))
+    # The outbound report only holds answered calls.
+    statuses = {r[0] for r in call_queries.outbound_report(spark, root).select("Tipo_Resp_Llamada").distinct().collect()}
+    assert statuses <= {"R"}
+    # Duration text is the clock form of duration seconds, and both are null together.
+    enriched = call_queries.cdr_enrich(spark, root)
+    for stem in ("Disconnect_Connect", "Dur_timbrado"):
+        for row in enriched.select(f"{stem}_seconds", f"{stem}_time").distinct().collect():
+            seconds, text = row
+            assert (seconds is None) == (text is None)
+            if seconds is not None:
+                hours, minutes, secs = (int(part) for part in text.split(":"))
+                assert hours * 3600 + minutes * 60 + secs == seconds and minutes < 60 and secs < 60
