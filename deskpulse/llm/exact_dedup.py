@@ -1,8 +1,9 @@
 """Exact deduplication by sorting texts.
 
-Sampled splitters range-partition the rows by (text, id), each partition is
-sorted with Spark's external sort, and one pass compares every text with its
-neighbour.  As the id is part of the sort key, a text that fills a third of
+Sampled splitters range-partition the rows by the first characters and a hash
+of the text and by the id, each partition is sorted with Spark's external sort,
+and one pass compares every text with its neighbour.  Splitters stay short
+however long the texts are.  As the id is part of the sort key, a text that fills a third of
 the table spreads over many partitions; what a run of equal texts has on both
 sides of a border is joined from one or two summary rows per partition.
 """
@@ -80,7 +81,8 @@ def exact_duplicates(docs: DataFrame, normalised: Column | None = None, keep: st
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), text.alias("text"))
     shared_dir(docs.sparkSession)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartitionByRange(parts, "text", "id").sortWithinPartitions("text", "id")
+    order = [F.substring("text", 1, 12), F.xxhash64("text")]
+    ordered = rows.repartitionByRange(parts, *order, "id").sortWithinPartitions(*order, "text", "id").select("id", "text")
     marks = ordered.mapInArrow(lambda batches: _mark_runs(batches, keep == "largest"), MARKS).checkpoint()
 
     best = F.max if keep == "largest" else F.min

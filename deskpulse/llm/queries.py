@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from deskpulse.llm import bpe_table, exact_dedup, language_id, packing, quality_rules, token_files
+from deskpulse.llm import bpe_table, exact_dedup, language_id, near_duplicates, packing, quality_rules, token_files
 from deskpulse.session import run_dir
 from deskpulse.sources.tables import read_table
 
@@ -66,3 +66,8 @@ def repetition_signals(spark: SparkSession, root: str) -> DataFrame:
     """Repetition signals and verdict of every document."""
     docs = read_table(spark, root, "documents")
     return docs.select("doc_id", quality_rules.quality_signals(F.col("text")).alias("signals")).select("doc_id", "signals.*")
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Class of near duplicates of every document, with its number of similar texts."""
+    return near_duplicates.near_duplicates(read_table(spark, root, "documents"))
