@@ -100,3 +100,44 @@ def exact_duplicates(docs: DataFrame, normalised: Column | None = None, keep: st
         F.col("id").eqNullSafe(keep_id).alias("kept"),
         "text_sha256",
     )
+
+
+def drop_exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
+    """One row of each different ``text``, with all columns: that of the ``smallest`` or ``largest`` doc_id.
+
+    Null counts as the empty text.  Rows are sorted as for
+    ``exact_duplicates`` and the first of each run stays; where a run began in
+    an earlier partition, the first row of this one goes too.
+    """
+    if keep not in ("smallest", "largest"):
+        raise ValueError(f"keep is smallest or largest, not {keep!r}")
+    text = F.coalesce(F.col("row.text"), F.lit(""))
+    key = F.col("row.doc_id") if keep == "smallest" else -F.col("row.doc_id")
+    order = [F.substring(text, 1, 12), F.xxhash64(text)]
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    ordered = rows.repartitionByRange(parts, *order, key).sortWithinPartitions(*order, text, key)
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, last = TaskContext.get().partitionId(), None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            texts = pc.fill_null(batch.column("row").field("text"), "")
+            begins = pa.concat_arrays([pa.array([last is None or texts[0].as_py() != last]), pc.not_equal(texts.slice(1), texts.slice(0, len(texts) - 1))])
+            n = len(texts)
+            sha = [None] * n
+            if last is None:
+                sha[0] = hashlib.sha256(texts[0].as_py().encode()).hexdigest()
+            last = texts[n - 1].as_py()
+            out = pa.RecordBatch.from_arrays([batch.column("row"), pa.repeat(pa.scalar(part, pa.int32()), n), pa.array(sha, pa.string())], ["row", "part", "first_sha"])
+            yield out.filter(begins)
+        if last is not None:
+            end = pa.RecordBatch.from_arrays([pa.nulls(1, batch.column("row").type), pa.array([part], pa.int32()), pa.array([hashlib.sha256(last.encode()).hexdigest()])], ["row", "part", "first_sha"])
+            yield end
+
+    found = ordered.mapInArrow(firsts, f"row {rows.schema['row'].dataType.simpleString()}, part int, first_sha string")
+    # One row for the first and one for the last text of each partition.
+    borders = found.where("first_sha is not null").groupBy(F.col("first_sha").alias("border")).agg(F.min("part").alias("from_part"))
+    joined = found.where("row is not null").join(F.broadcast(borders), F.col("first_sha") == F.col("border"), "left")
+    return joined.where("from_part is null or part = from_part").select("row.*")

@@ -219,3 +219,13 @@ def near_duplicates(docs: DataFrame, rules: SimilarityRules = SimilarityRules())
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("n_copies", F.lit(1)).alias("n_copies"),
     )
+
+
+def drop_near_duplicates(docs: DataFrame, rules: SimilarityRules = SimilarityRules()) -> DataFrame:
+    """The document with the smallest doc_id of each class, with all columns.
+
+    Rows that share a doc_id stay or go together.
+    """
+    found = near_duplicates(docs, rules).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
+    stays = found.select(F.col("doc_id").alias("_stays"))
+    return docs.join(stays, F.col("doc_id").eqNullSafe(F.col("_stays")), "left_semi")

@@ -10,10 +10,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from deskpulse.llm import bpe_table, exact_dedup, language_id, near_duplicates, packing, quality_rules, token_files
+from deskpulse.llm import (
+    bpe_table,
+    exact_dedup,
+    language_id,
+    near_duplicates,
+    packing,
+    quality_model,
+    quality_rules,
+    token_files,
+    toxicity,
+    url_filter,
+)
 from deskpulse.session import run_dir
 from deskpulse.sources.tables import read_table
 
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+TOXIC_FROM, GOOD_FROM = 0.3, 0.7
+
 
 def held_out() -> Column:
     """Whether a document is kept from all training: a quarter of the ids, by checksum."""
@@ -71,3 +85,31 @@ def repetition_signals(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Class of near duplicates of every document, with its number of similar texts."""
     return near_duplicates.near_duplicates(read_table(spark, root, "documents"))
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's url is allowed or blocked."""
+    return url_filter.judge_urls(read_table(spark, root, "pages"), URL_RULES)
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score and toxic spans of every document, learned from labels not held out."""
+    docs = read_table(spark, root, "documents")
+    model = toxicity.fit_toxicity(docs, read_table(spark, root, "labels").where(~held_out()))
+    found = docs.select("doc_id", toxicity.toxicity(F.col("text"), model).alias("found"))
+    score = F.col("found.score")
+    return found.select("doc_id", held_out().alias("held_out"), score.alias("score"), (score >= TOXIC_FROM).cast("int").alias("predicted"), "found.spans")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learned from labels not held out.
+
+    Statistics are measured once and stored; texts are not joined or shuffled.
+    """
+    folder = run_dir(spark, "statistics")
+    read_table(spark, root, "documents").select("doc_id", quality_model.statistics(F.col("text")).alias("stats")).write.parquet(folder)
+    measured = spark.read.parquet(folder)
+    labels = read_table(spark, root, "labels").where(~held_out()).select("doc_id", F.col("quality").alias("label"))
+    model = quality_model.fit_quality_model(measured.join(labels, "doc_id"))
+    scored = measured.select("doc_id", held_out().alias("held_out"), quality_model.quality_score(F.col("stats"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
