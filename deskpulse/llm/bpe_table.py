@@ -13,6 +13,7 @@ from array import array
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column
@@ -128,7 +129,7 @@ def decode(ids: Column, vocabulary: str | None = None) -> Column:
 
     @F.arrow_udf("string")
     def to_text(lists: pa.Array) -> pa.Array:
-        known = _codec(spec)[1]
-        return pa.array([known.decode(x or ()) for x in lists.to_pylist()], pa.string())
+        known, values, at = _codec(spec)[1], lists.values.to_numpy(), np.asarray(lists.offsets)
+        return pa.array((known.decode(values[a:b].tolist()) for a, b in zip(at, at[1:], strict=False)), pa.string())
 
     return to_text(ids)
