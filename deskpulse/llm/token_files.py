@@ -36,7 +36,9 @@ from deskpulse.session import run_dir
 MAGIC = b"IDFILE01"
 BLOCK = 512
 MAX_CODE_BITS = 20
-FILE_BYTES = 32 << 20
+FILE_BYTES = 16 << 20
+#: Ids coded at once; a longer document is coded alone.
+CODED_IDS = 1 << 20
 MANIFEST = "path string, part int, file int, n_docs long, n_ids long"
 
 
@@ -201,20 +203,18 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = Non
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = book.codes
-        for batch in batches:
-            ns = batch.column("n").to_numpy()
-            starts = np.concatenate([[0], np.cumsum(ns)])
-            ids = np.concatenate([np.zeros(0, "<u2"), *(unpack(n, i) for n, i in zip(ns, batch.column("ids").to_pylist(), strict=True))]).astype(np.int64)
-            data, at_byte, at = book.encode(ids, starts, codes)
-            rows = [
-                (data[at_byte[i] : at_byte[i + 1]].tobytes(), (at[a:b:BLOCK] - at_byte[i] * 8).astype("<u8").tobytes())
-                for i, (a, b) in enumerate(zip(starts, starts[1:], strict=False))
-            ]
-            keys = batch.column("doc_id")
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.searchsorted(cuts, keys.to_numpy().astype(float), side="right").astype(np.int32)), keys, batch.column("n"), *(pa.array([r[k] for r in rows], pa.binary()) for k in (0, 1))],
-                ["part", "doc_id", "n", "codes", "blocks"],
-            )
+        for whole in batches:
+            group = np.cumsum(whole.column("n").to_numpy()) // CODED_IDS
+            cuts_at = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), whole.num_rows]
+            for batch in (whole.slice(a, b - a) for a, b in zip(cuts_at, cuts_at[1:], strict=False)):
+                keys, ns = batch.column("doc_id"), batch.column("n").to_numpy()
+                starts = np.concatenate([[0], np.cumsum(ns)])
+                ids = np.concatenate([np.zeros(0, "<u2"), *(unpack(n, i) for n, i in zip(ns, batch.column("ids").to_pylist(), strict=True))])
+                data, at_byte, at = book.encode(ids, starts, codes)
+                coded = [data[a:b].tobytes() for a, b in zip(at_byte, at_byte[1:], strict=False)]
+                blocks = [(at[a:b:BLOCK] - byte * 8).astype("<u8").tobytes() for a, b, byte in zip(starts, starts[1:], at_byte, strict=False)]
+                part = np.searchsorted(cuts, keys.to_numpy().astype(float), side="right").astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(part), keys, batch.column("n"), pa.array(coded, pa.binary()), pa.array(blocks, pa.binary())], ["part", "doc_id", "n", "codes", "blocks"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, held, size, made = TaskContext.get().partitionId(), [], 0, []
