@@ -54,8 +54,8 @@ def hms(seconds: Column) -> Column:
 
 
 def local_seconds(epoch: Column, offset: int = UTC_OFFSET_SECONDS) -> Column:
-    """Epoch seconds shifted to local wall-clock seconds."""
-    return epoch - F.lit(offset)
+    """Epoch seconds shifted to local wall-clock seconds; null beyond the 64-bit range."""
+    return F.try_subtract(epoch, F.lit(offset))
 
 
 def local_date(epoch: Column, offset: int = UTC_OFFSET_SECONDS) -> Column:

@@ -66,8 +66,8 @@ def facts_from_records(records: DataFrame, roster: DataFrame, rules: CallRules =
     )
     answered = c > 0
     ring_end = F.when(answered, c).otherwise(F.when(d != 0, d))
-    ring = ring_end - o
-    talk = F.when(~answered, F.lit(0).cast("long")).when((d >= c) & (c > 0), d - c)
+    ring = F.try_subtract(ring_end, o)
+    talk = F.when(~answered, F.lit(0).cast("long")).when((d >= c) & (c > 0), F.try_subtract(d, c))
     return joined.select(
         "pkid",
         F.col("globalCallID_callId").alias("call_id"),

@@ -64,7 +64,7 @@ def roster_devices(roster: DataFrame) -> DataFrame:
 def extension_set(roster: DataFrame, rules: CallRules = CALL_RULES) -> DataFrame:
     """Known extensions: trimmed non-empty roster extensions plus the switchboard numbers, distinct."""
     spark = roster.sparkSession
-    trimmed = F.trim(F.col("extension").cast("string"))
+    trimmed = F.btrim(F.col("extension").cast("string"), F.lit(" \t\n\x0b\f\r"))
     from_roster = roster.select(trimmed.alias("extension")).filter(
         F.col("extension").isNotNull() & (F.col("extension") != "")
     )

@@ -74,12 +74,12 @@ def with_call_times(clean: DataFrame, rules: CallRules = CALL_RULES) -> DataFram
     staged = clean.withColumns({
         "_ce": F.when(c == 0, d).otherwise(c),
         "_dd": F.nullif(d, F.lit(0)),
-        "Disconnect_Connect": F.when(c == 0, F.lit(0).cast("long")).otherwise(d - c),
+        "Disconnect_Connect": F.when(c == 0, F.lit(0).cast("long")).otherwise(F.try_subtract(d, c)),
     }).withColumns({
-        "Dur_timbrado": F.col("_ce") - o,
-        "_lo": (F.when(o == 0, d).otherwise(o) if rules.origination_fallback else o) - offset,
-        "_lc": F.col("_ce") - offset,
-        "_ld": F.col("_dd") - offset,
+        "Dur_timbrado": F.try_subtract(F.col("_ce"), o),
+        "_lo": F.try_subtract(F.when(o == 0, d).otherwise(o) if rules.origination_fallback else o, F.lit(offset)),
+        "_lc": F.try_subtract(F.col("_ce"), F.lit(offset)),
+        "_ld": F.try_subtract(F.col("_dd"), F.lit(offset)),
     })
     staged = staged.withColumns({
         "Disconnect_Connect_days": whole_days(F.col("Disconnect_Connect")),
@@ -94,11 +94,11 @@ def with_call_times(clean: DataFrame, rules: CallRules = CALL_RULES) -> DataFram
         within[f"{stem}_seconds"] = F.when(days.between(0, rules.max_days), F.col(stem) - days * day)
     staged = staged.withColumns(within).withColumns({
         "dateTimeOrigination_date": F.date_from_unix_date(F.col("_lo_day").try_cast("int")),
-        "dateTimeOrigination_hour": hms(F.col("_lo") - F.col("_lo_day") * day),
+        "dateTimeOrigination_hour": hms(F.pmod(F.col("_lo"), day)),
         "dateTimeConnect_date": F.date_from_unix_date(F.col("_lc_day").try_cast("int")),
-        "dateTimeConnect_hour": hms(F.col("_lc") - F.col("_lc_day") * day),
+        "dateTimeConnect_hour": hms(F.pmod(F.col("_lc"), day)),
         "dateTimeDisconnect_date": F.date_from_unix_date(F.col("_ld_day").try_cast("int")),
-        "dateTimeDisconnect_hour": hms(F.col("_ld") - F.col("_ld_day") * day),
+        "dateTimeDisconnect_hour": hms(F.pmod(F.col("_ld"), day)),
         "Disconnect_Connect_time": hms(F.col("Disconnect_Connect_seconds")),
         "Dur_timbrado_time": hms(F.col("Dur_timbrado_seconds")),
     })

@@ -288,7 +288,8 @@ def _issues(df: DataFrame, checks: list[tuple[str, Column, Column]], keep: list[
 
 
 def _ts_text(c: Column) -> Column:
-    return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+    # Formatting would go through the session's time zone.
+    return F.substring(c.cast("string"), 1, 19)
 
 
 def ticket_validation(tickets: DataFrame, categories: DataFrame, locations: DataFrame, request_types: DataFrame,
