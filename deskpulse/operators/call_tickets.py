@@ -50,6 +50,8 @@ def calls_near_tickets(tickets: DataFrame, links: DataFrame, users: DataFrame, f
         F.struct(F.col("started").alias("started"), F.col("pkid").alias("pkid")).alias("call"),
         F.lit(None).cast("bigint").alias("id"),
     )
+    # Only calls of numbers that asked for a ticket go on to the shuffle.
+    calls = calls.join(asked.select("number").distinct(), "number", "left_semi")
     events = starts.unionByName(ends).unionByName(calls)
     scanned = keyed_running(
         events, ["number"], F.floor(F.col("t") / 3600), [F.col("t"), F.col("kind"), F.col("tie")],

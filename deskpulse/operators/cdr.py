@@ -2,7 +2,7 @@
 
 Every step here is narrow (filter and project), so a scan of raw records runs
 as one pipelined stage with no shuffle.  Deduplication by record id is the
-only wide step; it is a hash aggregate with map-side partial aggregation, so a
+only wide step; it is an aggregate with map-side partial aggregation, so a
 record id delivered many times is collapsed before the shuffle.
 """
 
@@ -57,11 +57,6 @@ def reject_records(raw: DataFrame, rules: CallRules = CALL_RULES) -> DataFrame:
     )
 
 
-def split_records(raw: DataFrame, rules: CallRules = CALL_RULES) -> tuple[DataFrame, DataFrame]:
-    """(clean rows, rejected rows) of one raw read; together they are all non-type rows."""
-    return clean_records(raw, rules), reject_records(raw, rules)
-
-
 def with_call_times(clean: DataFrame, rules: CallRules = CALL_RULES) -> DataFrame:
     """Add local dates and times of the three epochs and the talk and ring durations.
 
@@ -135,7 +130,7 @@ def first_copies(df: DataFrame, key: str = "pkid", order: tuple[str, ...] = ("la
                  latest: bool = False) -> DataFrame:
     """One row per ``key``: the copy that is least (or greatest) by ``order``.
 
-    A hash aggregate of ``min_by``/``max_by`` over a struct of the row, so
+    An aggregate of ``min_by``/``max_by`` over a struct of the row, so
     partial aggregation collapses repeated keys on the map side and a key
     delivered very many times never lands in one task as a group.
     """
@@ -149,5 +144,3 @@ def first_copies(df: DataFrame, key: str = "pkid", order: tuple[str, ...] = ("la
 def deduplicated_enriched(raw: DataFrame, rules: CallRules = CALL_RULES) -> DataFrame:
     """Enriched rows, one per pkid: earliest landed_at, then smallest source_file."""
     return first_copies(enrich(raw, rules, keep=("source_file", "landed_at")))
-
-

@@ -60,10 +60,15 @@ def erlang_agents(erlangs: Column, aht: Column, target: float = 0.8, answer_seco
 
     Walks N = 1, 2, ... with the Erlang B recursion B(N) = A B(N-1) / (N + A B(N-1)),
     C(N) = N B / (N - A (1 - B)), S(N) = 1 - C(N) exp(-(N - A) t / aht), and
-    keeps the first N > A with S(N) >= target.  The walk stops well past A,
-    where S(N) is already close to 1.
+    keeps the first N > A with S(N) >= target.  The walk ends at A + x, where
+    the target is met for certain: by the tail bound of the Poisson
+    distribution C(A + x) <= 2 (A + 1) exp(-x^2 / (2 (A + x / 3))), which is at
+    most 1 - target for the x below.
     """
-    limit = F.ceil(erlangs + F.lit(10.0) * F.sqrt(erlangs) + F.lit(30.0)).cast("int")
+    if not 0 < target < 1:
+        raise ValueError(f"a service level lies between 0 and 1, not at {target}")
+    tail = F.log(F.lit(2.0 / (1.0 - target)) * (erlangs + F.lit(1.0)))
+    limit = F.ceil(erlangs + tail + F.sqrt(F.lit(2.0) * tail * erlangs)).cast("int") + 1
     steps = F.sequence(F.lit(1), limit)
     init = F.struct(F.lit(1.0).alias("b"), F.lit(None).cast("int").alias("n"))
 

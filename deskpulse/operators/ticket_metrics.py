@@ -19,7 +19,7 @@ from deskpulse.config import TICKET_RULES, TicketRules
 from deskpulse.functions.epochs import month_text, ntz_literal
 from deskpulse.functions.rules import exact_label
 from deskpulse.operators.scans import Running, grouped_quantile, keyed_running
-from deskpulse.operators.tickets import live_tickets, ticket_service_levels, user_names, with_bucket
+from deskpulse.operators.tickets import level_target, live_tickets, user_names, with_bucket
 
 
 def _seconds_between(start: Column, end: Column) -> Column:
@@ -214,15 +214,14 @@ def repeat_requesters(tickets: DataFrame, links: DataFrame, window_seconds: int
     )
 
 
-def sla_breach(tickets: DataFrame, slas: DataFrame, olas: DataFrame, as_of: dt.datetime,
-               rules: TicketRules = TICKET_RULES) -> DataFrame:
+def sla_breach(tickets: DataFrame, slas: DataFrame, as_of: dt.datetime, rules: TicketRules = TICKET_RULES) -> DataFrame:
     """Live tickets with a time-to-resolve target that missed it, as of a moment."""
     moment = ntz_literal(as_of)
-    live = live_tickets(tickets, rules).filter(F.col("date") <= moment).select("id", "date", "solvedate")
-    targets = ticket_service_levels(tickets, slas, olas, rules).select(
-        F.col("id").alias("_id"), "target_seconds"
-    ).filter(F.col("target_seconds").isNotNull())
-    rows = live.join(targets, live["id"] == targets["_id"], "inner")
+    live = live_tickets(tickets, rules).filter((F.col("date") <= moment) & (F.col("slas_id_ttr") != 0)).select(
+        "id", "date", "solvedate", "slas_id_ttr"
+    )
+    targets = level_target(slas, "sla", rules).select("_sla_id", F.col("_sla_seconds").alias("target_seconds"))
+    rows = live.join(targets.filter(F.col("target_seconds").isNotNull()), F.col("slas_id_ttr") == F.col("_sla_id"))
     resolved = F.when(
         F.col("solvedate").isNotNull() & (F.col("solvedate") <= moment), _seconds_between(F.col("date"), F.col("solvedate"))
     )
@@ -277,14 +276,23 @@ def location_rollup(tickets: DataFrame, locations: DataFrame, rules: TicketRules
     return rolled.select(level.alias("grouping_level"), "l1", "l2", "l3", "tickets")
 
 
-def _issues(df: DataFrame, checks: list[tuple[str, Column, Column]], keep: list[str]) -> DataFrame:
-    """One row per (row, failing check): the kept columns, the issue name and its value."""
+def _with_issues(df: DataFrame, checks: list[tuple[str, Column, Column]], keep: list[str]) -> DataFrame:
+    """The kept columns and ``issues``: the name and value of every check that a row fails."""
     issue_structs = [
         F.when(F.coalesce(cond, F.lit(False)), F.struct(F.lit(name).alias("issue"), value.cast("string").alias("value")))
         for name, cond, value in checks
     ]
-    found = df.select(*keep, F.filter(F.array(*issue_structs), lambda x: x.isNotNull()).alias("_issues"))
-    return found.select(*keep, F.explode("_issues").alias("_i")).select(*keep, "_i.issue", "_i.value")
+    return df.select(*keep, F.filter(F.array(*issue_structs), lambda x: x.isNotNull()).alias("issues"))
+
+
+def split_by_issues(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows with issues, rows without, these in their original columns) of a checked table."""
+    return checked.filter(F.size("issues") > 0), checked.filter(F.size("issues") == 0).drop("issues")
+
+
+def issue_rows(quarantined: DataFrame, *columns: str) -> DataFrame:
+    """One row per row and issue: ``columns``, ``issue`` and ``value``."""
+    return quarantined.select(*columns, F.explode("issues").alias("_i")).select(*columns, "_i.issue", "_i.value")
 
 
 def _ts_text(c: Column) -> Column:
@@ -292,11 +300,11 @@ def _ts_text(c: Column) -> Column:
     return F.substring(c.cast("string"), 1, 19)
 
 
-def ticket_validation(tickets: DataFrame, categories: DataFrame, locations: DataFrame, request_types: DataFrame,
-                      rules: TicketRules = TICKET_RULES) -> DataFrame:
-    """Tickets with impossible codes, dates or references, one row per issue."""
+def check_tickets(tickets: DataFrame, categories: DataFrame, locations: DataFrame, request_types: DataFrame,
+                  rules: TicketRules = TICKET_RULES) -> DataFrame:
+    """All tickets with their ``issues``: impossible codes, dates or references."""
     def known(dim: DataFrame, alias: str) -> DataFrame:
-        return dim.select(F.col("id").alias(alias), F.lit(True).alias(f"{alias}_ok"))
+        return dim.select(F.col("id").alias(alias)).distinct().select(alias, F.lit(True).alias(f"{alias}_ok"))
 
     joined = (
         tickets.join(known(categories, "_cat"), tickets["itilcategories_id"] == F.col("_cat"), "left")
@@ -313,11 +321,11 @@ def ticket_validation(tickets: DataFrame, categories: DataFrame, locations: Data
         ("unknown_location", (F.col("locations_id") != 0) & F.col("_loc_ok").isNull(), F.col("locations_id")),
         ("unknown_request_type", (F.col("requesttypes_id") != 0) & F.col("_rt_ok").isNull(), F.col("requesttypes_id")),
     ]
-    return _issues(joined, checks, ["id"])
+    return _with_issues(joined, checks, [tickets[c] for c in tickets.columns])
 
 
-def roster_validation(roster: DataFrame) -> DataFrame:
-    """Roster rows that would break or multiply call attribution, one row per issue."""
+def check_roster(roster: DataFrame) -> DataFrame:
+    """All roster rows with their ``issues``: what would break or multiply call attribution."""
     device = F.col("device_name")
     counts = roster.filter(device.isNotNull()).groupBy("device_name").agg(F.count(F.lit(1)).alias("_n"))
     joined = roster.join(counts, "device_name", "left")
@@ -330,12 +338,4 @@ def roster_validation(roster: DataFrame) -> DataFrame:
         ("non_digit_extension", (ext != "") & ~ext.rlike("^[0-9]+$"), F.lit(None)),
         ("padded_name", F.col("agent_name") != F.trim(F.col("agent_name")), F.lit(None)),
     ]
-    return _issues(joined, checks, ["device_name", "agent_name", "extension"]).drop("value")
-
-
-def clean_roster(roster: DataFrame) -> DataFrame:
-    """Roster rows with no validation issue."""
-    flagged = roster_validation(roster).select("device_name", "agent_name", "extension").distinct()
-    return roster.join(flagged, [roster[c].eqNullSafe(flagged[c]) for c in ("device_name", "agent_name", "extension")],
-                       "left_anti")
-
+    return _with_issues(joined, checks, roster.columns)

@@ -218,7 +218,7 @@ def ticket_children(tickets: DataFrame, tasks: DataFrame, satisfactions: DataFra
     )
 
 
-def _level_target(levels: DataFrame, prefix: str, rules: TicketRules) -> DataFrame:
+def level_target(levels: DataFrame, prefix: str, rules: TicketRules) -> DataFrame:
     unit = F.col("definition_time")
     return levels.filter(F.col("type") == 0).select(
         F.col("id").alias(f"_{prefix}_id"),
@@ -234,8 +234,8 @@ def _level_target(levels: DataFrame, prefix: str, rules: TicketRules) -> DataFra
 def ticket_service_levels(tickets: DataFrame, slas: DataFrame, olas: DataFrame,
                           rules: TicketRules = TICKET_RULES) -> DataFrame:
     """Each ticket's time-to-resolve SLA and OLA targets (level type 0 only)."""
-    sla = _level_target(slas, "sla", rules)
-    ola = _level_target(olas, "ola", rules)
+    sla = level_target(slas, "sla", rules)
+    ola = level_target(olas, "ola", rules)
     base = tickets.select("id", "slas_id_ttr", "olas_id_ttr")
     joined = base.join(sla, (base["slas_id_ttr"] == sla["_sla_id"]) & (base["slas_id_ttr"] != 0), "left").join(
         ola, (base["olas_id_ttr"] == ola["_ola_id"]) & (base["olas_id_ttr"] != 0), "left"

@@ -10,6 +10,8 @@ from deskpulse.operators import call_reports, cdr
 from deskpulse.operators import call_sequences as sequences
 from deskpulse.operators import cdr_audit as audit
 from deskpulse.operators import forecasting, models
+from deskpulse.session import run_dir
+from deskpulse.sources.sinks import write_report
 from deskpulse.sources.tables import read_table
 
 
@@ -22,8 +24,10 @@ def _roster(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cdr_enrich(spark: SparkSession, root: str) -> DataFrame:
-    """Clean call records in the 30-column enriched layout plus pkid."""
-    return cdr.enrich(_raw(spark, root))
+    """Clean call records in the 30-column enriched layout plus pkid; the others are written to a rejects data set."""
+    raw = _raw(spark, root)
+    write_report(cdr.reject_records(raw), run_dir(spark, "cdr_enrich") + "/rejects")
+    return cdr.enrich(raw)
 
 
 def cdr_reject_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -255,8 +259,3 @@ def call_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
 def abandonment_model(spark: SparkSession, root: str) -> DataFrame:
     """Abandonment probability of outside calls after the split date."""
     return models.abandonment_model(facts(spark, root))
-
-
-def agent_session_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Activity sessions per agent device, computed in batch."""
-    return sequences.agent_sessions(facts(spark, root))

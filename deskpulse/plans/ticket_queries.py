@@ -10,6 +10,8 @@ from deskpulse.operators import call_facts as call_facts_ops
 from deskpulse.operators import call_tickets, hierarchy, models
 from deskpulse.operators import ticket_metrics as metrics
 from deskpulse.operators import tickets as ops
+from deskpulse.session import run_dir
+from deskpulse.sources.sinks import write_report
 from deskpulse.sources.tables import DeskTables
 
 # Run date of the registered report queries: the day after the first school
@@ -30,9 +32,20 @@ def daily_report(spark: SparkSession, root: str, run_date: dt.date) -> DataFrame
     return report_for(DeskTables(spark, root), day, day)
 
 
+def written_report(report: DataFrame, path: str) -> DataFrame:
+    """Write a report as the data set ``path``, replacing an earlier one, and return its rows in their order.
+
+    The rows are computed once, into a checkpoint, as files are not read back in order.
+    """
+    rows = report.checkpoint()
+    write_report(rows, path)
+    return rows
+
+
 def ticket_report(spark: SparkSession, root: str) -> DataFrame:
-    """Daily ticket report for the default run date."""
-    return daily_report(spark, root, DEFAULT_RUN_DATE)
+    """Daily ticket report for the default run date, written into a new run folder."""
+    path = run_dir(spark, "ticket_report") + "/ticket_report"
+    return written_report(daily_report(spark, root, DEFAULT_RUN_DATE), path)
 
 
 def backfill_report(spark: SparkSession, root: str, run_date: dt.date, days_from: int = 29,
@@ -44,8 +57,9 @@ def backfill_report(spark: SparkSession, root: str, run_date: dt.date, days_from
 
 
 def ticket_report_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """Backfill variant of the ticket report for the default run date."""
-    return backfill_report(spark, root, DEFAULT_RUN_DATE)
+    """Backfill variant of the ticket report for the default run date, written into a new run folder."""
+    path = run_dir(spark, "ticket_report_backfill") + "/ticket_report_backfill"
+    return written_report(backfill_report(spark, root, DEFAULT_RUN_DATE), path)
 
 
 def category_dimension(spark: SparkSession, root: str) -> DataFrame:
@@ -134,7 +148,7 @@ def repeat_requesters(spark: SparkSession, root: str) -> DataFrame:
 def ticket_sla_breach(spark: SparkSession, root: str) -> DataFrame:
     """Live tickets that missed their time-to-resolve SLA as of the default moment."""
     t = DeskTables(spark, root)
-    return metrics.sla_breach(t.help_tickets, t.sla_levels, t.ola_levels, DEFAULT_AS_OF)
+    return metrics.sla_breach(t.help_tickets, t.sla_levels, DEFAULT_AS_OF)
 
 
 def ticket_task_effort(spark: SparkSession, root: str) -> DataFrame:
@@ -154,15 +168,25 @@ def location_rollup(spark: SparkSession, root: str) -> DataFrame:
     return metrics.location_rollup(t.help_tickets, t.ticket_locations)
 
 
+def quarantine(checked: DataFrame, folder: str) -> DataFrame:
+    """Write a checked table as two data sets, ``quarantine`` and ``clean``; returns the quarantined rows."""
+    failing, passing = metrics.split_by_issues(checked)
+    write_report(passing, f"{folder}/clean")
+    return checked.sparkSession.read.parquet(write_report(failing, f"{folder}/quarantine"))
+
+
 def ticket_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Ticket rows with impossible values, one row per issue."""
+    """Ticket rows with impossible values, one row per issue, set apart from the clean ones."""
     t = DeskTables(spark, root)
-    return metrics.ticket_validation(t.help_tickets, t.ticket_categories, t.ticket_locations, t.request_types)
+    checked = metrics.check_tickets(t.help_tickets, t.ticket_categories, t.ticket_locations, t.request_types)
+    return metrics.issue_rows(quarantine(checked, run_dir(spark, "ticket_validation")), "id")
 
 
 def roster_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Roster rows that would break call attribution, one row per issue."""
-    return metrics.roster_validation(DeskTables(spark, root).agent_roster)
+    """Roster rows that would break call attribution, one row per issue, set apart from the clean ones."""
+    checked = metrics.check_roster(DeskTables(spark, root).agent_roster)
+    rows = quarantine(checked, run_dir(spark, "roster_validation"))
+    return metrics.issue_rows(rows, "device_name", "agent_name", "extension").drop("value")
 
 
 def category_tree_paths(spark: SparkSession, root: str) -> DataFrame:

@@ -26,10 +26,15 @@ def scan_blocks(plan: str, table: str) -> list[str]:
             and f"{table}.parquet" in b]
 
 
+def day_report(spark, root):
+    """The ticket report as it is computed, before it is written."""
+    return ticket_queries.daily_report(spark, root, ticket_queries.DEFAULT_RUN_DATE)
+
+
 @pytest.mark.parametrize("query", [
     call_queries.cdr_enrich, call_queries.ivr_report, call_queries.outbound_report, call_queries.inbound_report,
     call_queries.call_facts, call_queries.repeat_callers, call_queries.unanswered_callbacks,
-    call_queries.trunk_peak_concurrency, call_queries.agent_handle_time_daily, ticket_queries.ticket_report,
+    call_queries.trunk_peak_concurrency, call_queries.agent_handle_time_daily, day_report,
     ticket_queries.ticket_resolution_time,
 ])
 def test_no_python_evaluation(spark, sf001, query):
@@ -49,7 +54,7 @@ def test_enrichment_reads_only_needed_columns(spark, sf001):
 
 
 def test_ticket_report_pushes_the_date_range_to_the_scan(spark, sf001):
-    blocks = scan_blocks(plan_text(ticket_queries.ticket_report(spark, sf001)), "help_tickets")
+    blocks = scan_blocks(plan_text(day_report(spark, sf001)), "help_tickets")
     assert blocks
     for block in blocks:
         pushed = block[block.index("PushedFilters:"):].split("\n", 1)[0]
@@ -66,3 +71,7 @@ def test_roster_and_extension_joins_are_broadcast(spark, sf001):
 def test_interval_peaks_scan_the_call_table_at_most_twice(spark, sf001):
     scans = scan_blocks(plan_text(call_queries.trunk_peak_concurrency(spark, sf001)), "cdr_records")
     assert 1 <= len(scans) <= 2
+
+
+def test_sla_breaches_read_the_tickets_once(spark, sf001):
+    assert len(scan_blocks(plan_text(ticket_queries.ticket_sla_breach(spark, sf001)), "help_tickets")) == 1

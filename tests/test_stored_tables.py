@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskpulse.config import CDR_RECORD_COLUMNS
-from deskpulse.operators import call_reports, cdr, hierarchy
-from deskpulse.plans import call_jobs, ticket_jobs
+from deskpulse.operators import call_reports, cdr, hierarchy, ticket_metrics
+from deskpulse.plans import call_jobs, ticket_jobs, ticket_queries
 from deskpulse.sources import sinks
 from deskpulse.sources.cdr_files import scan_cdr_files
 from deskpulse.sources.partitions import read_partitions, write_partitions
@@ -114,3 +114,53 @@ def test_category_walk_ends_with_the_deepest_node(spark):
     nodes = spark.createDataFrame([(i, i - 1, f"n{i}") for i in range(1, 8)], "id long, parent long, name string")
     rows = hierarchy.walk_to_root(nodes, "id", "parent", "name").collect()
     assert {r.id: len(r.ids) for r in rows} == {i: i for i in range(1, 8)}
+
+
+def land(landing, name, *calls, age_days=0):
+    """A landed file of calls (pkid, start, connect, end) of the softphone SEP1."""
+    lines = [",".join(CDR_RECORD_COLUMNS)]
+    for pkid, start, connect, end in calls:
+        values = {"cdrRecordType": "1", "pkid": pkid, "origDeviceName": "SEP1", "dateTimeOrigination": str(start),
+                  "dateTimeConnect": str(connect), "dateTimeDisconnect": str(end)}
+        lines.append(",".join(values.get(c, "") for c in CDR_RECORD_COLUMNS))
+    write_file(landing, name, "\n".join(lines) + "\n", age_days)
+
+
+def test_live_queries_keep_first_landed_copies_and_mend_what_late_files_change(spark, tmp_path):
+    landing, work = str(tmp_path / "in"), str(tmp_path / "work")
+    roster = spark.createDataFrame([("SEP1",)], "device_name string")
+    t = 100 * DAY
+    land(landing, "b", ("x", t, 0, t + 10), ("y", t + 5000, t + 5001, t + 5100))
+    land(landing, "a", ("x", t, t + 1, t + 10), age_days=3)
+
+    def run():
+        cdr_stream.windowed_counts_stream(spark, landing, roster, work + "/w", work + "/wc", "15 minutes")
+        cdr_stream.agent_sessions_stream(spark, landing, roster, work + "/s", work + "/sc")
+        counts = cdr_stream.read_window_counts(spark, work + "/w", ["window_start", "direction"]).orderBy("window_start")
+        sessions = cdr_stream.read_sessions(spark, work + "/s").orderBy("session_start")
+        return [(r.calls, r.answered) for r in counts.collect()], [tuple(r)[1:] for r in sessions.collect()]
+
+    # The older file's copy of x was answered.
+    assert run() == ([(1, 1), (1, 1)], [(t, t + 10, 1), (t + 5000, t + 5100, 1)])
+    # A copy that lands later changes nothing; z closes the gap between both sessions, u is 1,801 s after the last.
+    land(landing, "c", ("x", t, 0, t + 10), ("z", t + 1810, 0, t + 3200), ("u", t + 6901, 0, t + 6901))
+    counts, sessions = run()
+    assert counts == [(1, 1), (1, 0), (1, 1), (1, 0)]
+    assert sessions == [(t, t + 5100, 3), (t + 6901, t + 6901, 1)]
+
+
+def test_checked_rows_are_set_apart(spark, tmp_path):
+    roster = spark.createDataFrame([("A", "Ann", "1"), ("B", "Bo", "x"), ("C", " Cy", "")], "device_name string, agent_name string, extension string")
+    for _ in range(2):
+        bad = ticket_queries.quarantine(ticket_metrics.check_roster(roster), str(tmp_path))
+    found = sorted((r.device_name, r.issue) for r in ticket_metrics.issue_rows(bad, "device_name").collect())
+    assert found == [("B", "non_digit_extension"), ("C", "missing_extension"), ("C", "padded_name")]
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "clean")).collect()] == [("A", "Ann", "1")]
+
+
+def test_written_reports_keep_their_order_and_replace_earlier_ones(spark, tmp_path):
+    path = str(tmp_path / "report")
+    for n in (50, 30):
+        rows = ticket_queries.written_report(spark.range(n).orderBy(F.desc("id")), path)
+        assert [r.id for r in rows.collect()] == list(range(n))[::-1]
+    assert spark.read.parquet(path).count() == 30
