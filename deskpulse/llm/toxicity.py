@@ -1,11 +1,17 @@
 """Toxic spans by a linear-chain conditional random field.
 
-Only documents carry labels.  Words and word beginnings that occur in many
-toxic documents and in almost no others label the tokens: these cues are toxic
+Only documents carry labels.  Words and word beginnings that occur in toxic
+documents far more often than in others label the tokens: these cues are toxic
 in toxic documents, everything else is not.  A two-state chain is trained on
 windows of such tokens.  When scoring, runs of words that are no cue share one
 transition matrix, whose powers are known in closed form, so forward-backward
 steps from cue to cue and its marginals are still exact.
+
+The marginals of a document add up to its evidence, the negative logarithm of
+the chance that no word of it is toxic.  One plain insult is enough evidence,
+a word that clean texts use too is not unless several come together.  A
+logistic function of evidence and length, fitted on the same labelled
+documents, turns it into the score.
 """
 
 from __future__ import annotations
@@ -13,13 +19,15 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskpulse.session import run_dir
+
 WORDS = re.compile(r"\w+")
 WINDOW = 32
 REMEMBERED_WORDS = 500_000
@@ -35,14 +43,17 @@ class CueRules:
     """``max_labelled`` bounds the labelled documents that training reads, taken
     in the order of a hash, ``max_windows`` the different windows that the chain
     is trained on, and ``max_cues`` the size of the model.  A cue occurs in at
-    least ``least_documents`` toxic documents and ``least_share`` of them."""
+    least ``least_documents`` toxic documents and ``least_share`` of them; its
+    log-odds and the G statistic of its counts (how surely they are no chance)
+    reach a minimum too."""
 
     max_labelled: int = 20_000
     max_cues: int = 5_000
     max_windows: int = 6_000
     least_documents: int = 5
     least_share: float = 0.02
-    least_log_odds: float = 3.5
+    least_log_odds: float = 1.5
+    least_g: float = 25.0
 
 
 class CueFinder(dict):
@@ -62,11 +73,13 @@ class CueFinder(dict):
 @dataclass(frozen=True)
 class ToxicChain:
     """Cues, the clearest first; ``emission`` favours the toxic state for each
-    cue (place 0: any other word); ``transition`` from one state to the next."""
+    cue (place 0: any other word); ``transition`` from one state to the next;
+    ``document`` weighs a constant, evidence and length for the score."""
 
     cues: tuple[str, ...]
     emission: np.ndarray
     transition: np.ndarray
+    document: np.ndarray | None = None
 
     def powers(self) -> tuple[np.ndarray, np.ndarray, float]:
         """A, B and r such that the matrix of g other words is A + r**g * B, up to a factor."""
@@ -99,6 +112,23 @@ class ToxicChain:
         return out
 
 
+def document_signals(chances: np.ndarray, n_words: int) -> tuple[float, float, float]:
+    """Constant, evidence and length of a document with these marginals."""
+    evidence = -np.log1p(-np.minimum(chances, 0.999)).sum()
+    return 1.0, float(np.log(evidence + 0.01)), float(np.log(n_words))
+
+
+def fit_logistic(signals: np.ndarray, toxic: np.ndarray, penalty: float = 0.1) -> np.ndarray:
+    """Weights of a regularised logistic regression, by Newton steps."""
+    weights = np.zeros(signals.shape[1])
+    for _ in range(30):
+        chance = 1 / (1 + np.exp(-np.clip(signals @ weights, -30, 30)))
+        slope = signals.T @ (toxic - chance) - penalty * weights
+        bend = (signals * (chance * (1 - chance))[:, None]).T @ signals + penalty * np.eye(len(weights))
+        weights = weights + np.linalg.solve(bend, slope)
+    return weights
+
+
 def train_chain(cues: list[str], windows: np.ndarray, toxic: np.ndarray, times: np.ndarray, rounds: int = 80, penalty: float = 0.05) -> ToxicChain:
     """Maximise the likelihood of the token labels of windows of cue numbers, by gradient steps."""
     weights = np.zeros(len(cues) + 1 + 4)
@@ -133,6 +163,14 @@ def train_chain(cues: list[str], windows: np.ndarray, toxic: np.ndarray, times:
     return ToxicChain(tuple(cues), weights[:-4], weights[-4:].reshape(2, 2))
 
 
+def cue_chances(text: str, model: ToxicChain, finder: CueFinder) -> tuple[np.ndarray, np.ndarray, int]:
+    """Places of the cues of a text among its words, their marginals, and the number of words."""
+    words = WORDS.findall(text.lower())
+    numbers = np.fromiter(map(finder.__getitem__, words), np.int32, len(words))
+    places = np.flatnonzero(numbers)
+    return places, model.marginals(places, numbers[places], len(words)) if len(places) else np.zeros(0), len(words)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rules: CueRules = CueRules()) -> ToxicChain | None:
     """Learn from documents whose doc_id has a ``toxic`` label of 0 or 1 in ``labels``.
 
@@ -141,7 +179,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rules: CueRules = CueRules(
     chosen = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(rules.max_labelled)
     # Bounded by max_labelled short rows.
-    train = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    folder = run_dir(docs.sparkSession, "labelled")
+    docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").write.parquet(folder)
+    train = docs.sparkSession.read.parquet(folder)
 
     def counted(label: int, wanted: frozenset[str] | None, least: float) -> dict[str, int]:
         """In how many documents of a label each feature occurs, if in enough."""
@@ -163,8 +203,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rules: CueRules = CueRules(
     # Few features reach a fixed share of the documents, however many these are.
     often = counted(1, None, max(rules.least_documents, rules.least_share * sizes[1]))
     elsewhere = counted(0, frozenset(often), 0)
-    odds = {c: float(np.log((k + 0.5) / (sizes[1] + 1) / (elsewhere.get(c, 0) + 0.5) * (sizes.get(0, 0) + 1))) for c, k in often.items()}
-    cues = sorted((c for c in odds if odds[c] >= rules.least_log_odds), key=lambda c: (-odds[c], -len(c), c))[: rules.max_cues]
+    toxic_share = (sizes[1] + 1) / (sizes[1] + sizes.get(0, 0) + 2)
+    surety = {}
+    for cue, k in often.items():
+        other = elsewhere.get(cue, 0)
+        odds = np.log((k + 0.5) / (other + 0.5) * (1 - toxic_share) / toxic_share)
+        g = 2 * (k * np.log(k / (k + other) / toxic_share) + (other and other * np.log(other / (k + other) / (1 - toxic_share))))
+        if odds >= rules.least_log_odds and g >= rules.least_g:
+            surety[cue] = float(g)
+    cues = sorted(surety, key=lambda c: (-surety[c], -len(c), c))[: rules.max_cues]
     if not cues:
         return None
 
@@ -180,11 +227,24 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rules: CueRules = CueRules(
     rows = train.mapInArrow(windows, "toxic long, window binary, n long").groupBy("toxic", "window").agg(F.sum("n").alias("n"))
     rows = rows.orderBy(F.desc("n"), F.xxhash64("window"), "window", "toxic").limit(rules.max_windows).collect()
     table = np.array([np.frombuffer(r.window, np.int32) for r in rows])
-    return train_chain(cues, table, np.array([r.toxic == 1 for r in rows]), np.array([float(r.n) for r in rows]))
+    chain = train_chain(cues, table, np.array([r.toxic == 1 for r in rows]), np.array([float(r.n) for r in rows]))
+
+    def signals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder = CueFinder(cues)
+        for batch in batches:
+            found = []
+            for text in batch.column("text").to_pylist():
+                places, chances, n_words = cue_chances(text, chain, finder)
+                found.append(document_signals(chances, n_words) if len(places) else None)
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(found, pa.list_(pa.float64()))], ["toxic", "signals"])
+
+    # One short row for each labelled document with a cue.
+    measured = train.mapInArrow(signals, "toxic int, signals array<double>").where("signals is not null").collect()
+    return replace(chain, document=fit_logistic(np.array([r.signals for r in measured]), np.array([r.toxic for r in measured])))
 
 
 def toxicity(text: Column, model: ToxicChain | None) -> Column:
-    """Struct ``score, spans``: the largest marginal of any word, and the places
+    """Struct ``score, spans``: how likely the text is toxic, and the places
     (first character, end, mean marginal) of words more likely toxic than not.
 
     A text without cues, an empty or a null one scores 0, as do all without a
@@ -195,15 +255,12 @@ def toxicity(text: Column, model: ToxicChain | None) -> Column:
     def score(texts: pa.Array) -> pa.Array:
         finder, scores, spans = CueFinder(list(model.cues) if model else []), [], []
         for text in texts.to_pylist():
-            words = WORDS.findall((text or "").lower()) if model else []
-            numbers = np.fromiter(map(finder.__getitem__, words), np.int32, len(words))
-            places = np.flatnonzero(numbers)
+            places, chance, n_words = cue_chances(text or "", model, finder) if model else ([], [], 0)
             if not len(places):
                 scores.append(0.0)
                 spans.append([])
                 continue
-            chance = model.marginals(places, numbers[places], len(words))
-            scores.append(float(chance.max()))
+            scores.append(float(1 / (1 + np.exp(-(document_signals(chance, n_words) @ model.document)))))
             likely = dict(zip(places[chance >= 0.5].tolist(), chance[chance >= 0.5].tolist(), strict=True))
             found: list[list] = []
             for i, match in enumerate(WORDS.finditer(text)) if likely else ():

@@ -52,6 +52,17 @@ def test_marginals_equal_the_sum_over_all_taggings():
     assert np.allclose(chain.marginals(places, cues[places], len(cues)), (toxic / total)[places])
 
 
+def test_words_that_clean_texts_use_too_are_toxic_only_together(spark):
+    """Made-up words: 'vile' occurs once in a tenth of the clean texts and three times in each toxic one."""
+    fill = " ".join(f"w{k}" for k in range(40))
+    text = lambda i: f"{fill} vile {fill} vile vile" if i % 4 == 0 else f"{fill} vile {fill}" if i % 10 == 1 else f"{fill} {fill}"
+    docs = spark.createDataFrame([(i, text(i)) for i in range(400)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(docs, labels)
+    scores = dict(docs.where("doc_id < 12").select("doc_id", toxicity.toxicity(F.col("text"), model)["score"]).collect())
+    assert scores[0] > 0.8 and scores[1] < 0.3 and scores[2] == 0.0
+
+
 def test_spans_point_at_the_toxic_words(spark):
     """Texts made up for the test; every second one holds the invented insult."""
     dice = random.Random(3)
