@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.operators import call_facts as call_facts_ops
-from deskpulse.operators import call_tickets, hierarchy, models
+from deskpulse.operators import call_tickets, hierarchy, models, ticket_history
 from deskpulse.operators import ticket_metrics as metrics
 from deskpulse.operators import tickets as ops
 from deskpulse.session import run_dir
@@ -151,6 +151,29 @@ def ticket_sla_breach(spark: SparkSession, root: str) -> DataFrame:
     return metrics.sla_breach(t.help_tickets, t.sla_levels, DEFAULT_AS_OF)
 
 
+def ticket_sla_at_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Unsolved live tickets that reach their target within a day of the evening of the first school day."""
+    t = DeskTables(spark, root)
+    return ticket_history.sla_at_risk(t.help_tickets, t.sla_levels, t.desk_users, dt.datetime(2026, 3, 2, 18))
+
+
+def ticket_status_periods(spark: SparkSession, root: str) -> DataFrame:
+    """How long each ticket spent in each status, to see where tickets wait."""
+    return ticket_history.status_periods(DeskTables(spark, root).ticket_status_changes)
+
+
+def ticket_reopen_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly share of solved tickets that were opened again, per category bucket."""
+    t = DeskTables(spark, root)
+    return ticket_history.reopen_rate(t.help_tickets, t.ticket_status_changes, t.ticket_categories)
+
+
+def ticket_backlog_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Daily arrivals, solutions, reopenings and open tickets of 2026, from recorded status changes."""
+    t = DeskTables(spark, root)
+    return ticket_history.backlog_flow(t.help_tickets, t.ticket_status_changes, dt.date(2026, 1, 1), dt.date(2026, 12, 31))
+
+
 def ticket_task_effort(spark: SparkSession, root: str) -> DataFrame:
     """Monthly effort logged per assigned technician."""
     return metrics.task_effort(DeskTables(spark, root).ticket_tasks)

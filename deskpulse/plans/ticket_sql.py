@@ -228,6 +228,78 @@ SELECT id, target_seconds, resolution_seconds,
 FROM r
 """
 
+TICKET_SLA_AT_RISK_SQL = """
+WITH due AS (
+    SELECT t.id, t.users_id_lastupdater AS users_id, t.date + to_seconds(CAST(s.number_time AS BIGINT) *
+        CASE s.definition_time WHEN 'minute' THEN 60 WHEN 'hour' THEN 3600 WHEN 'day' THEN 86400 END) AS due_at
+    FROM help_tickets t JOIN sla_levels s ON s.id = t.slas_id_ttr AND s.type = 0 AND t.slas_id_ttr <> 0
+    WHERE t.is_deleted = 0 AND t.status BETWEEN 1 AND 6 AND t.date <= TIMESTAMP '2026-03-02 18:00:00'
+        AND coalesce(t.solvedate > TIMESTAMP '2026-03-02 18:00:00', true)
+        AND coalesce(t.closedate > TIMESTAMP '2026-03-02 18:00:00', true)
+)
+SELECT d.id, d.users_id, u.firstname || ' ' || u.realname AS tech_name, d.due_at,
+    (epoch_us(d.due_at) - epoch_us(TIMESTAMP '2026-03-02 18:00:00')) // 1000000 AS seconds_left
+FROM due d LEFT JOIN desk_users u ON u.id = d.users_id
+WHERE d.due_at BETWEEN TIMESTAMP '2026-03-02 18:00:00' AND TIMESTAMP '2026-03-03 18:00:00'
+ORDER BY d.users_id, d.due_at, d.id
+"""
+
+TICKET_STATUS_PERIODS_SQL = """
+WITH numbered AS (
+    SELECT *, row_number() OVER w AS n, lag(new_status) OVER w AS before
+    FROM ticket_status_changes WHERE date IS NOT NULL AND tickets_id IS NOT NULL
+    WINDOW w AS (PARTITION BY tickets_id ORDER BY date, id, new_status NULLS FIRST)
+), starts AS (
+    SELECT * FROM numbered WHERE n = 1 OR new_status IS DISTINCT FROM before
+), ended AS (
+    SELECT *, lead(date) OVER (PARTITION BY tickets_id ORDER BY n) AS until FROM starts
+)
+SELECT tickets_id, CAST(row_number() OVER (PARTITION BY tickets_id ORDER BY n) AS INTEGER) AS period,
+    new_status AS status, date AS since, until, (epoch_us(until) - epoch_us(date)) // 1000000 AS seconds
+FROM ended
+"""
+
+TICKET_REOPEN_RATE_SQL = BUCKETED_CTE + """
+, history AS (
+    SELECT tickets_id, date, new_status, row_number() OVER (PARTITION BY tickets_id ORDER BY date, id) AS n
+    FROM ticket_status_changes WHERE date IS NOT NULL
+), solved AS (
+    SELECT tickets_id, min(n) AS n, arg_min(date, n) AS date FROM history WHERE new_status IN (5, 6) GROUP BY 1
+), marked AS (
+    SELECT strftime(s.date, '%Y-%m') AS month, live.bucket, EXISTS (
+        SELECT 1 FROM history h WHERE h.tickets_id = s.tickets_id AND h.n > s.n AND h.new_status BETWEEN 1 AND 4) AS again
+    FROM live JOIN solved s ON s.tickets_id = live.id
+)
+SELECT month, bucket, count(*) AS solved, count(*) FILTER (WHERE again) AS reopened,
+    count(*) FILTER (WHERE again) / count(*) AS reopen_rate
+FROM marked GROUP BY 1, 2
+"""
+
+TICKET_BACKLOG_FLOW_SQL = """
+WITH history AS (
+    SELECT c.tickets_id, c.date, c.new_status <= 4 AS is_open,
+        lag(c.new_status <= 4) OVER w AS was_open, lead(c.date) OVER w AS until
+    FROM ticket_status_changes c
+    WHERE c.date IS NOT NULL AND c.new_status BETWEEN 1 AND 6
+        AND c.tickets_id IN (SELECT id FROM help_tickets WHERE is_deleted = 0 AND status BETWEEN 1 AND 6)
+    WINDOW w AS (PARTITION BY c.tickets_id ORDER BY c.date, c.id, c.new_status)
+), days AS (
+    SELECT CAST(unnest(generate_series(DATE '2026-01-01', DATE '2026-12-31', INTERVAL 1 DAY)) AS DATE) AS day
+), flow AS (
+    SELECT CAST(date AS DATE) AS day, count(*) FILTER (WHERE was_open IS NULL AND is_open) AS arrived,
+        count(*) FILTER (WHERE was_open AND NOT is_open) AS solved,
+        count(*) FILTER (WHERE NOT was_open AND is_open) AS reopened
+    FROM history GROUP BY 1
+), standing AS (
+    SELECT d.day, count(*) AS n FROM days d JOIN history h
+        ON h.is_open AND h.date < d.day + 1 AND (h.until IS NULL OR h.until >= d.day + 1)
+    GROUP BY 1
+)
+SELECT d.day, coalesce(arrived, 0) AS arrived, coalesce(solved, 0) AS solved, coalesce(reopened, 0) AS reopened,
+    coalesce(n, 0) AS open_at_end
+FROM days d LEFT JOIN flow f ON f.day = d.day LEFT JOIN standing s ON s.day = d.day
+"""
+
 TICKET_TASK_EFFORT_SQL = """
 SELECT users_id_tech, strftime(date, '%Y-%m') AS month, count(*) AS tasks, count(DISTINCT tickets_id) AS tickets,
     coalesce(sum(actiontime), 0) / 3600.0 AS action_hours, count(*) FILTER (WHERE is_private = 1) AS private_tasks,
