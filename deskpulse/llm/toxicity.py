@@ -31,6 +31,7 @@ from deskpulse.session import run_dir
 WORDS = re.compile(r"\w+")
 WINDOW = 32
 REMEMBERED_WORDS = 500_000
+COUNTED_AT_ONCE = 500_000
 
 
 def word_features(word: str) -> list[str]:
@@ -41,17 +42,20 @@ def word_features(word: str) -> list[str]:
 @dataclass(frozen=True)
 class CueRules:
     """``max_labelled`` bounds the labelled documents that training reads, taken
-    in the order of a hash, ``max_windows`` the different windows that the chain
-    is trained on, and ``max_cues`` the size of the model.  A cue occurs in at
-    least ``least_documents`` toxic documents and ``least_share`` of them; its
-    log-odds and the G statistic of its counts (how surely they are no chance)
-    reach a minimum too."""
+    in the order of a hash, and ``max_cues`` the size of the model.  The chain is
+    trained on the ``max_windows`` most frequent windows, and on the most frequent
+    ones with each cue.  A cue occurs in at least ``least_documents`` toxic
+    documents, however small a share of them that is; its log-odds and the G
+    statistic of its counts (how surely they are no chance) reach a minimum too.
+    Every word of a toxic text that was copied a few times would pass, so below
+    ``copied_share`` of the toxic documents, those where a feature has the same
+    neighbouring words count once."""
 
     max_labelled: int = 20_000
     max_cues: int = 5_000
     max_windows: int = 6_000
     least_documents: int = 5
-    least_share: float = 0.02
+    copied_share: float = 0.02
     least_log_odds: float = 1.5
     least_g: float = 25.0
 
@@ -183,35 +187,54 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rules: CueRules = CueRules(
     docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").write.parquet(folder)
     train = docs.sparkSession.read.parquet(folder)
 
-    def counted(label: int, wanted: frozenset[str] | None, least: float) -> dict[str, int]:
-        """In how many documents of a label each feature occurs, if in enough."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """In how many documents of each label each feature occurs, in parts that fit in memory."""
+        found: dict[int, Counter] = {0: Counter(), 1: Counter()}
 
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            found: Counter = Counter()
-            for batch in batches:
-                for text in batch.column("text").to_pylist():
-                    features = {f for w in set(WORDS.findall(text.lower())) if len(w) > 2 for f in word_features(w)}
-                    found.update(features if wanted is None else features & wanted)
-            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["cue", "n"])
+        def part() -> Iterator[pa.RecordBatch]:
+            for toxic, own in found.items():
+                yield pa.RecordBatch.from_arrays([pa.array(own.keys(), pa.string()), pa.repeat(toxic, len(own)).cast(pa.int64()), pa.array(own.values(), pa.int64())], ["cue", "toxic", "n"])
+                own.clear()
 
-        rows = train.where(F.col("toxic") == label).select("text").mapInArrow(count, "cue string, n long")
-        return {r.cue: r.n for r in rows.groupBy("cue").agg(F.sum("n").alias("n")).where(F.col("n") >= least).collect()}
+        for batch in batches:
+            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
+                found[toxic].update({f for w in set(WORDS.findall(text.lower())) if len(w) > 2 for f in word_features(w)})
+                if sum(map(len, found.values())) > COUNTED_AT_ONCE:
+                    yield from part()
+        yield from part()
 
     sizes = {r.toxic: r.n for r in train.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if not sizes.get(1):
         return None
-    # Few features reach a fixed share of the documents, however many these are.
-    often = counted(1, None, max(rules.least_documents, rules.least_share * sizes[1]))
-    elsewhere = counted(0, frozenset(often), 0)
     toxic_share = (sizes[1] + 1) / (sizes[1] + sizes.get(0, 0) + 2)
-    surety = {}
-    for cue, k in often.items():
-        other = elsewhere.get(cue, 0)
-        odds = np.log((k + 0.5) / (other + 0.5) * (1 - toxic_share) / toxic_share)
-        g = 2 * (k * np.log(k / (k + other) / toxic_share) + (other and other * np.log(other / (k + other) / (1 - toxic_share))))
-        if odds >= rules.least_log_odds and g >= rules.least_g:
-            surety[cue] = float(g)
-    cues = sorted(surety, key=lambda c: (-surety[c], -len(c), c))[: rules.max_cues]
+
+    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The neighbours of the first place of each word, for each of its features."""
+        for batch in batches:
+            for text in batch.column("text").to_pylist():
+                words = ["", *WORDS.findall(text.lower()), ""]
+                first = {words[i]: f"{words[i - 1]} {words[i + 1]}" for i in range(len(words) - 2, 0, -1)}
+                found = [(f, around) for w, around in first.items() if len(w) > 2 for f in word_features(w)]
+                yield pa.RecordBatch.from_arrays([pa.array([f for f, _ in found], pa.string()), pa.array([a for _, a in found], pa.string())], ["cue", "around"])
+
+    def clear(features: DataFrame) -> DataFrame:
+        """Features whose ``k`` toxic and ``other`` documents reach all minima, with their G statistic."""
+        k, other = F.col("k"), F.col("other")
+        odds = F.log((k + 0.5) / (other + 0.5) * (1 - toxic_share) / toxic_share)
+        elsewhere = F.when(other > 0, other * F.log(other / (k + other) / (1 - toxic_share))).otherwise(0.0)
+        features = features.where(k >= rules.least_documents).withColumn("g", 2 * (k * F.log(k / (k + other) / toxic_share) + elsewhere))
+        return features.where((odds >= rules.least_log_odds) & (F.col("g") >= rules.least_g))
+
+    features = train.mapInArrow(count, "cue string, toxic long, n long").groupBy("cue")
+    folder = run_dir(docs.sparkSession, "features")
+    clear(features.agg(F.sum(F.col("n") * F.col("toxic")).alias("k"), F.sum(F.col("n") * (1 - F.col("toxic"))).alias("other"))).write.parquet(folder)
+    features = docs.sparkSession.read.parquet(folder)
+    often = F.col("k") >= rules.copied_share * sizes[1]
+    around = train.where("toxic = 1").select("text").mapInArrow(surroundings, "cue string, around string").join(features.where(~often), "cue", "left_semi")
+    around = around.groupBy("cue", F.xxhash64("around")).agg(F.lit(1).alias("one")).groupBy("cue").agg(F.count("*").alias("different"))
+    rare = features.where(~often).join(around, "cue").select("cue", F.least("k", "different").alias("k"), "other")
+    found = features.where(often).unionByName(clear(rare))
+    cues = [r.cue for r in found.orderBy(F.desc("g"), F.desc(F.length("cue")), "cue").limit(rules.max_cues).collect()]
     if not cues:
         return None
 
@@ -222,10 +245,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rules: CueRules = CueRules(
                 numbers = np.fromiter(map(finder.__getitem__, WORDS.findall(text.lower())), np.int32)
                 for window in np.pad(numbers, (0, -len(numbers) % WINDOW)).reshape(-1, WINDOW):
                     seen[toxic, window.tobytes()] += 1
-        yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in seen], pa.int64()), pa.array([k[1] for k in seen], pa.binary()), pa.array(seen.values(), pa.int64())], ["toxic", "window", "n"])
-
-    rows = train.mapInArrow(windows, "toxic long, window binary, n long").groupBy("toxic", "window").agg(F.sum("n").alias("n"))
-    rows = rows.orderBy(F.desc("n"), F.xxhash64("window"), "window", "toxic").limit(rules.max_windows).collect()
+        within = [np.setdiff1d(np.frombuffer(k[1], np.int32), 0) for k in seen]
+        columns = [pa.array([k[0] for k in seen], pa.int64()), pa.array([k[1] for k in seen], pa.binary()), pa.array(within, pa.list_(pa.int32())), pa.array(seen.values(), pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["toxic", "window", "cues", "n"])
+
+    folder = run_dir(docs.sparkSession, "windows")
+    train.mapInArrow(windows, "toxic long, window binary, cues array<int>, n long").groupBy("toxic", "window", "cues").agg(F.sum("n").alias("n")).write.parquet(folder)
+    different = docs.sparkSession.read.parquet(folder)
+    frequent = different.orderBy(F.desc("n"), F.xxhash64("window"), "window", "toxic").limit(rules.max_windows).select("toxic", "window", "n")
+    # A rare cue may be in none of these, and would stay without a weight.
+    by_cue = different.select("toxic", F.explode("cues").alias("cue"), F.struct("n", F.xxhash64("window"), "window").alias("top"))
+    by_cue = by_cue.groupBy("toxic", "cue").agg(F.max("top").alias("top")).select("toxic", "top.window", "top.n")
+    rows = sorted({*frequent.collect(), *by_cue.collect()})
     table = np.array([np.frombuffer(r.window, np.int32) for r in rows])
     chain = train_chain(cues, table, np.array([r.toxic == 1 for r in rows]), np.array([float(r.n) for r in rows]))
 

@@ -76,6 +76,22 @@ def test_spans_point_at_the_toxic_words(spark):
         assert [r.text[s.start : s.stop] for s in r.t.spans] == ["Grubnik"] * (r.doc_id % 2)
 
 
+def test_rare_insults_are_found(spark):
+    """Made-up texts: an invented insult in 12 of 1,000 toxic ones, which no other marks, and copies of a text with the common one."""
+    dice = random.Random(5)
+    words = lambda n: [f"w{dice.randrange(3000)}" for _ in range(n)]
+    copied = " ".join([*(f"copied{k}" for k in "abcdefgh"), "grubnik", *words(20)])
+    insult = lambda i: "zarfling" if i < 12 else "grubnik"
+    texts = [copied if 20 <= i < 35 else " ".join([*words(15), *([insult(i)] if i < 1000 else []), *words(15)]) for i in range(4000)]
+    docs = spark.createDataFrame([*enumerate(texts), (5000, "a new zarfling here"), (5001, "copieda copiedb are words")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 1000)) for i in range(4000)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(docs, labels, toxicity.CueRules(max_windows=100))
+    rows = docs.where("doc_id >= 5000").select("doc_id", toxicity.toxicity(F.col("text"), model).alias("t")).collect()
+    found = {r.doc_id: r.t for r in rows}
+    assert found[5000].score > 0.5 and [(s.start, s.stop) for s in found[5000].spans] == [(6, 14)]
+    assert found[5001].score == 0.0
+
+
 def test_hosts_paths_and_longest_rules(spark):
     urls = {
         "http://A.Example.ORG/es/1?q=/x#y": ("a.example.org", "/es/1", "example.org/es/", "block"),
