@@ -424,7 +424,7 @@ SELECT id, users_id, pkid, CAST(opened - started AS BIGINT) AS seconds_before, n
 FROM cand WHERE rn = 1
 """
 
-# History of daily reports for run dates 2026-01-01 to 2026-12-31: each ticket under the day after its opening.
+# History of daily reports for run dates 2026-01-01 to 2027-01-01: each ticket under the day after its opening.
 TICKET_REPORT_HISTORY_SQL = "SELECT CAST(Fecha_de_apertura AS DATE) + 1 AS report_date, * FROM (" + report_sql(
-    "2025-12-31 00:00:00", "2026-12-31 00:00:00"
+    "2025-12-31 00:00:00", "2027-01-01 00:00:00"
 ).replace("ORDER BY t.date_mod DESC NULLS LAST, t.id", "") + ")"

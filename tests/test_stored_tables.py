@@ -164,3 +164,9 @@ def test_written_reports_keep_their_order_and_replace_earlier_ones(spark, tmp_pa
         rows = ticket_queries.written_report(spark.range(n).orderBy(F.desc("id")), path)
         assert [r.id for r in rows.collect()] == list(range(n))[::-1]
     assert spark.read.parquet(path).count() == 30
+
+
+def test_report_history_holds_the_last_day_of_the_year(spark, sf001):
+    tickets = spark.read.parquet(f"{sf001}/help_tickets.parquet").where("date >= '2026-12-31' and not cast(is_deleted as boolean)")
+    found = ticket_jobs.ticket_report_history(spark, sf001).where("report_date = '2027-01-01'")
+    assert 0 < found.count() == tickets.count()
