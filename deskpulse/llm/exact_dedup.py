@@ -105,14 +105,14 @@ def exact_duplicates(docs: DataFrame, normalised: Column | None = None, keep: st
 def drop_exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     """One row of each different ``text``, with all columns: that of the ``smallest`` or ``largest`` doc_id.
 
-    Null counts as the empty text.  Rows are sorted as for
+    Null counts as the empty text, and a null doc_id never beats another.  Rows are sorted as for
     ``exact_duplicates`` and the first of each run stays; where a run began in
     an earlier partition, the first row of this one goes too.
     """
     if keep not in ("smallest", "largest"):
         raise ValueError(f"keep is smallest or largest, not {keep!r}")
     text = F.coalesce(F.col("row.text"), F.lit(""))
-    key = F.col("row.doc_id") if keep == "smallest" else -F.col("row.doc_id")
+    key = (F.col("row.doc_id") if keep == "smallest" else -F.col("row.doc_id")).asc_nulls_last()
     order = [F.substring(text, 1, 12), F.xxhash64(text)]
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.struct(*docs.columns).alias("row"))

@@ -39,8 +39,10 @@ class LanguageModel:
     languages: tuple[str, ...]
     probabilities: np.ndarray
 
-    def mixture(self, text: str, penalty: float = 2.0, steps: int = 30) -> np.ndarray | None:
-        """Proportions of the languages in ``text``; None if it has no letter."""
+    def mixture(self, text: str, penalty: float = 2.0, steps: int = 30) -> tuple[np.ndarray, float] | None:
+        """Proportions of the languages in ``text``, and how much likelier (in
+        nats a trigram) they make it than if all trigrams were equally likely;
+        None if it has no letter."""
         if not self.languages or not any(map(str.isalpha, text)):
             return None
         counts = trigram_counts(text)
@@ -69,7 +71,7 @@ class LanguageModel:
             chosen, share, best = trial, mix, reached
         out = np.zeros(len(self.languages))
         out[chosen] = share
-        return out
+        return out, float(best / total + np.log(BUCKETS))
 
 
 def fit_language_model(docs: DataFrame) -> LanguageModel:
@@ -102,30 +104,38 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
 
 
 def predict_language(text: Column, model: LanguageModel) -> Column:
-    """Struct ``lang, score, mixture``: the language with the largest share,
-    that share, and all shares above zero.
+    """Struct ``lang, score, mixture, gain``: the language with the largest
+    share, that share, all shares above zero, and how well the known languages
+    explain the text at all (below zero: worse than chance).
 
     A null text or one without a letter is ``und`` with score 0; of equal
     shares the first language in alphabetical order wins.
     """
 
-    @F.arrow_udf("struct<lang:string,score:double,mixture:map<string,double>>")
+    @F.arrow_udf("struct<lang:string,score:double,mixture:map<string,double>,gain:double>")
     def predict(texts: pa.Array) -> pa.Array:
-        langs, scores, mixtures = [], [], []
+        langs, scores, mixtures, gains = [], [], [], []
         for text in texts.to_pylist():
-            share = model.mixture(text or "")
+            share, gain = model.mixture(text or "") or (None, None)
+            gains.append(gain)
             top = None if share is None else int(share.argmax())
             langs.append(UNDETERMINED if top is None else model.languages[top])
             scores.append(0.0 if top is None else min(1.0, float(share[top])))
             mixtures.append([] if top is None else [(model.languages[i], float(share[i])) for i in np.flatnonzero(share)])
         return pa.StructArray.from_arrays(
-            [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(mixtures, pa.map_(pa.string(), pa.float64()))],
-            ["lang", "score", "mixture"],
+            [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(mixtures, pa.map_(pa.string(), pa.float64())), pa.array(gains, pa.float64())],
+            ["lang", "score", "mixture", "gain"],
         )
 
     return predict(text)
 
 
-def keep_known_languages(docs: DataFrame, model: LanguageModel, min_share: float = 0.5) -> DataFrame:
-    """The rows of which one known language makes up at least ``min_share``, with all their columns."""
-    return docs.where(predict_language(F.col("text"), model)["score"] >= min_share)
+def keep_known_languages(docs: DataFrame, model: LanguageModel, min_share: float = 0.5, min_gain: float = 0.0) -> DataFrame:
+    """The rows of which one known language makes up at least ``min_share``, with all their columns.
+
+    Shares are taken among the known languages only, so a text in another one
+    has a large share of the nearest.  It goes because its trigrams are no
+    likelier in that language than by chance (``min_gain`` nats each).
+    """
+    found = predict_language(F.col("text"), model)
+    return docs.withColumn("_found", found).where((F.col("_found.score") >= min_share) & (F.col("_found.gain") >= min_gain)).drop("_found")

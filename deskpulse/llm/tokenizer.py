@@ -20,6 +20,8 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 #: Bounds the memory of a worker.
 CACHED_CHUNKS = 600_000
 _RUN_BEFORE_SPACE = re.compile(r"\s ")
+#: The split pattern's white space in runs that its regular expression engine has no room for.
+_LONG_BLANKS = re.compile("([\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,})")
 
 
 def default_vocabulary() -> str:
@@ -119,7 +121,25 @@ def fast_encoder(spec: str) -> Encoder:
     vocabulary = Vocabulary(spec)
     ranks = {vocabulary.token_bytes[i]: i for t, i in vocabulary.ids.items() if t not in vocabulary.specials}
     bpe = tiktoken.Encoding("byte-bpe", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
-    return Encoder(vocabulary.specials, lambda text: array("I", bpe.encode_ordinary(text)).tobytes())
+    return Encoder(vocabulary.specials, lambda text: array("I", plain_ids(bpe, text)).tobytes())
+
+
+def plain_ids(bpe: tiktoken.Encoding, text: str) -> list[int]:
+    """Ids of ``text`` without special tokens, however long its runs of white space are.
+
+    The split pattern takes such a run as one piece, but leaves its last
+    character to the word that follows.
+    """
+    if len(text) < 10_000 or not _LONG_BLANKS.search(text):
+        return bpe.encode_ordinary(text)
+    parts, ids, lead = _LONG_BLANKS.split(text), [], ""
+    for i in range(0, len(parts), 2):
+        ids += bpe.encode_ordinary(lead + parts[i])
+        if i + 1 < len(parts):
+            run, text_ends = parts[i + 1], i + 3 == len(parts) and not parts[i + 2]
+            piece, lead = (run, "") if text_ends else (run[:-1], run[-1])
+            ids += bpe._encode_single_piece(piece)
+    return ids
 
 
 def id_lists(packed: list[bytes]) -> pa.ListArray:

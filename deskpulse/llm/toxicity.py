@@ -42,22 +42,19 @@ def word_features(word: str) -> list[str]:
 @dataclass(frozen=True)
 class CueRules:
     """``max_labelled`` bounds the labelled documents that training reads, taken
-    in the order of a hash, and ``max_cues`` the size of the model.  The chain is
-    trained on the ``max_windows`` most frequent windows, and on the most frequent
-    ones with each cue.  A cue occurs in at least ``least_documents`` toxic
-    documents, however small a share of them that is; its log-odds and the G
-    statistic of its counts (how surely they are no chance) reach a minimum too.
-    Every word of a toxic text that was copied a few times would pass, so below
-    ``copied_share`` of the toxic documents, those where a feature has the same
-    neighbouring words count once."""
+    in the order of a hash, and with them all that the driver receives.  A cue
+    occurs in at least ``least_documents`` toxic documents, however small a
+    share of them that is; its log-odds and the G statistic of its counts (how
+    surely they are no chance) reach a minimum too.  ``least_g`` holds for a
+    feature that has other neighbouring words in every toxic document.  The
+    fewer of them differ, the surer it must be, up to ``copied`` times as much,
+    as otherwise every word of a text that was copied a few times would be a cue."""
 
     max_labelled: int = 20_000
-    max_cues: int = 5_000
-    max_windows: int = 6_000
     least_documents: int = 5
-    copied_share: float = 0.02
     least_log_odds: float = 1.5
     least_g: float = 25.0
+    copied: float = 4.0
 
 
 class CueFinder(dict):
@@ -209,13 +206,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rules: CueRules = CueRules(
     toxic_share = (sizes[1] + 1) / (sizes[1] + sizes.get(0, 0) + 2)
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The neighbours of the first place of each word, for each of its features."""
+        """The neighbours of the first place of each feature."""
         for batch in batches:
             for text in batch.column("text").to_pylist():
                 words = ["", *WORDS.findall(text.lower()), ""]
                 first = {words[i]: f"{words[i - 1]} {words[i + 1]}" for i in range(len(words) - 2, 0, -1)}
-                found = [(f, around) for w, around in first.items() if len(w) > 2 for f in word_features(w)]
-                yield pa.RecordBatch.from_arrays([pa.array([f for f, _ in found], pa.string()), pa.array([a for _, a in found], pa.string())], ["cue", "around"])
+                found = {f: around for w, around in first.items() if len(w) > 2 for f in word_features(w)}
+                yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.string())], ["cue", "around"])
 
     def clear(features: DataFrame) -> DataFrame:
         """Features whose ``k`` toxic and ``other`` documents reach all minima, with their G statistic."""
@@ -229,12 +226,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rules: CueRules = CueRules(
     folder = run_dir(docs.sparkSession, "features")
     clear(features.agg(F.sum(F.col("n") * F.col("toxic")).alias("k"), F.sum(F.col("n") * (1 - F.col("toxic"))).alias("other"))).write.parquet(folder)
     features = docs.sparkSession.read.parquet(folder)
-    often = F.col("k") >= rules.copied_share * sizes[1]
-    around = train.where("toxic = 1").select("text").mapInArrow(surroundings, "cue string, around string").join(features.where(~often), "cue", "left_semi")
+    around = train.where("toxic = 1").select("text").mapInArrow(surroundings, "cue string, around string").join(features, "cue", "left_semi")
     around = around.groupBy("cue", F.xxhash64("around")).agg(F.lit(1).alias("one")).groupBy("cue").agg(F.count("*").alias("different"))
-    rare = features.where(~often).join(around, "cue").select("cue", F.least("k", "different").alias("k"), "other")
-    found = features.where(often).unionByName(clear(rare))
-    cues = [r.cue for r in found.orderBy(F.desc("g"), F.desc(F.length("cue")), "cue").limit(rules.max_cues).collect()]
+    surer = 1 + (rules.copied - 1) * (1 - F.col("different") / F.col("k"))
+    found = features.join(around, "cue").where(F.col("g") >= rules.least_g * surer)
+    cues = [r.cue for r in found.orderBy(F.desc("g"), F.desc(F.length("cue")), "cue").collect()]
     if not cues:
         return None
 
@@ -245,18 +241,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rules: CueRules = CueRules(
                 numbers = np.fromiter(map(finder.__getitem__, WORDS.findall(text.lower())), np.int32)
                 for window in np.pad(numbers, (0, -len(numbers) % WINDOW)).reshape(-1, WINDOW):
                     seen[toxic, window.tobytes()] += 1
-        within = [np.setdiff1d(np.frombuffer(k[1], np.int32), 0) for k in seen]
-        columns = [pa.array([k[0] for k in seen], pa.int64()), pa.array([k[1] for k in seen], pa.binary()), pa.array(within, pa.list_(pa.int32())), pa.array(seen.values(), pa.int64())]
-        yield pa.RecordBatch.from_arrays(columns, ["toxic", "window", "cues", "n"])
-
-    folder = run_dir(docs.sparkSession, "windows")
-    train.mapInArrow(windows, "toxic long, window binary, cues array<int>, n long").groupBy("toxic", "window", "cues").agg(F.sum("n").alias("n")).write.parquet(folder)
-    different = docs.sparkSession.read.parquet(folder)
-    frequent = different.orderBy(F.desc("n"), F.xxhash64("window"), "window", "toxic").limit(rules.max_windows).select("toxic", "window", "n")
-    # A rare cue may be in none of these, and would stay without a weight.
-    by_cue = different.select("toxic", F.explode("cues").alias("cue"), F.struct("n", F.xxhash64("window"), "window").alias("top"))
-    by_cue = by_cue.groupBy("toxic", "cue").agg(F.max("top").alias("top")).select("toxic", "top.window", "top.n")
-    rows = sorted({*frequent.collect(), *by_cue.collect()})
+        columns = [pa.array([k[0] for k in seen], pa.int64()), pa.array([k[1] for k in seen], pa.binary()), pa.array(seen.values(), pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["toxic", "window", "n"])
+
+    # A window without a cue is the same for all texts, so few of them differ.
+    different = train.mapInArrow(windows, "toxic long, window binary, n long").groupBy("toxic", "window").agg(F.sum("n").alias("n"))
+    rows = different.orderBy("toxic", "window").collect()
     table = np.array([np.frombuffer(r.window, np.int32) for r in rows])
     chain = train_chain(cues, table, np.array([r.toxic == 1 for r in rows]), np.array([float(r.n) for r in rows]))
 

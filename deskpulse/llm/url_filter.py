@@ -2,9 +2,11 @@
 
 The paths of a host form a tree of segments.  Segments that vary (numbers, ids,
 or a position where most pages differ) become a wildcard, which leaves a small
-number of templates.  Branches whose share of blocked pages does not differ
-from that of their siblings are merged with them.  A template is rejected when
-its smoothed share of blocked pages among the labelled ones is high enough.
+number of templates.  At each level, sibling branches whose shares of blocked
+pages differ no more than by chance are merged.  If they differ more, those above and
+those below their common share become one branch each.  A template's purity is the share of blocked
+pages among the labelled ones, smoothed on the way down: every branch corrects
+the share of the one above by its own pages.  Pure enough templates are rejected.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ class TemplateRules:
     """``variable_share``: a position is a wildcard if that share of at least
     ``variable_least`` templates there have segments of their own.
     ``alike``: largest difference, in standard errors, of branches that merge.
-    ``prior_weight``: labelled pages that the parent's share counts as.
+    ``prior_weight``: labelled pages that the share of the branch above counts as.
     ``purity``: smoothed share of blocked pages from which a template is rejected."""
 
     variable_share: float = 0.5
@@ -82,21 +84,52 @@ def template_verdicts(pages: DataFrame, rules: TemplateRules = TemplateRules())
     variable = variable.where((F.col("n") >= rules.variable_least) & (F.col("different") > rules.variable_share * F.col("n")))
     marked = at.join(variable.select(*node, F.lit("*").alias("wild")), node, "left")
     part = F.struct("level", F.coalesce("wild", "segment").alias("segment"))
-    named = marked.groupBy("host", "shape").agg(F.array_sort(F.collect_list(part)).alias("parts"))
-    named = named.select("host", "shape", F.concat(F.lit("/"), F.array_join("parts.segment", "/")).alias("template"))
-    shapes = shapes.join(named, ["host", "shape"], "left").withColumn("template", F.coalesce("template", F.lit("/")))
+    named = marked.groupBy("host", "shape").agg(F.array_sort(F.collect_list(part))["segment"].alias("segments"))
+    shapes = shapes.join(named, ["host", "shape"], "left").withColumn("segments", F.coalesce("segments", F.array().cast("array<string>")))
+    template = F.concat(F.lit("/"), F.array_join("segments", "/")).alias("template")
+    judged = branch_purity(shapes.groupBy("host", "segments").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")), rules)
+    judged = judged.withColumn("rejected", F.col("purity") >= rules.purity)
+    return shapes.select("host", "shape", "segments", template).join(judged, ["host", "segments"]).drop("segments")
+
+
+def branch_purity(templates: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
+    """``host, segments, labelled, purity`` of templates with their numbers of ``labelled`` and ``blocked`` pages.
 
-    total = shapes.agg(F.coalesce(F.sum("blocked") / F.nullif(F.sum("labelled"), F.lit(0)), F.lit(0.0)).alias("p")).first().p
+    All levels of all hosts are worked out at once: a branch is known by the
+    hash of its segments, and only its counts are shuffled.
+    """
+    folder = run_dir(templates.sparkSession, "path-templates")
+    templates.write.parquet(folder)
+    templates = templates.sparkSession.read.parquet(folder)
+    whole = templates.agg(F.coalesce(F.sum("blocked") / F.nullif(F.sum("labelled"), F.lit(0)), F.lit(0.0)).alias("p")).first().p
+
+    def hashed(segments: int | Column) -> Column:
+        return F.xxhash64(F.slice("segments", F.lit(1), segments))
+
+    level = F.explode(F.sequence(F.lit(0), F.size("segments"))).alias("level")
+    on_path = templates.select("host", "segments", "labelled", "blocked", level)
+    on_path = on_path.withColumns({"node": hashed(F.col("level")), "parent": hashed(F.greatest(F.col("level") - 1, F.lit(0)))})
+    node, family = ["host", "level", "node"], ["host", "level", "parent"]
+    n, b, share = F.col("labelled"), F.col("blocked"), F.col("blocked") / F.nullif(F.col("labelled"), F.lit(0))
+    nodes = on_path.groupBy(*node, "parent").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
+
+    # The chi-squared statistic of the siblings' shares, against its mean and deviation if they were alike.
+    common, siblings = F.sum("blocked") / F.nullif(F.sum("labelled"), F.lit(0)), F.count(F.when(n > 0, 1)) - 1
+    spread = (F.sum(b * share) - F.sum("blocked") * common) / F.greatest(common * (1 - common), F.lit(1e-9))
+    families = nodes.groupBy(*family).agg(common.alias("common"), (spread > siblings + rules.alike * F.sqrt(2 * siblings)).alias("mixed"))
+    sided = nodes.join(families, family).withColumn("side", F.when(F.col("mixed"), F.when(share > F.col("common"), 1).when(n > 0, -1)).otherwise(0))
+    merged = sided.groupBy(*family, "side").agg(F.sum("labelled").alias("merged_labelled"), F.sum("blocked").alias("merged_blocked"))
+
+    # A branch that differs from those it was merged with corrects their share by its own pages.
+    pooled = F.col("merged_blocked") / F.col("merged_labelled")
+    differs = F.abs(share - pooled) > rules.alike * F.sqrt(F.greatest(pooled * (1 - pooled), F.lit(1e-9)) / n)
+    counts = [F.struct(F.col("merged_labelled").alias("n"), F.col("merged_blocked").alias("b")), F.when(differs, F.struct(n.alias("n"), b.alias("b")))]
+    evidence = sided.join(merged, [*family, "side"], "left").select(*node, F.array_compact(F.array(*counts)).alias("counts"))
+    steps = F.flatten(F.array_sort(F.collect_list(F.struct("level", "counts")))["counts"])
     weight = F.lit(rules.prior_weight)
-    hosts = shapes.groupBy("host").agg(((F.sum("blocked") + weight * total) / (F.sum("labelled") + weight)).alias("host_share"))
-    branches = shapes.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")).join(hosts, "host")
-    share = F.col("host_share")
-    error = F.sqrt(F.greatest(share * (1 - share), F.lit(1e-4)) / F.greatest("labelled", F.lit(1)))
-    own = (F.col("blocked") + weight * share) / (F.col("labelled") + weight)
-    alike = (F.col("labelled") == 0) | (F.abs(F.col("blocked") / F.greatest("labelled", F.lit(1)) - share) <= rules.alike * error)
-    judged = branches.select("host", "template", "labelled", F.when(alike, share).otherwise(own).alias("purity"))
-    judged = judged.withColumn("rejected", F.col("purity") >= rules.purity)
-    return shapes.select("host", "shape", "template").join(judged, ["host", "template"])
+    purity = F.aggregate("steps", F.lit(float(whole)), lambda p, c: F.when(c["n"] > 0, (c["b"] + weight * p) / (c["n"] + weight)).otherwise(p))
+    found = on_path.join(evidence, node).groupBy("host", "segments").agg(F.first("labelled").alias("labelled"), steps.alias("steps"))
+    return found.select("host", "segments", "labelled", purity.alias("purity"))
 
 
 def judge_urls(pages: DataFrame, url_rules: dict[str, str], rules: TemplateRules = TemplateRules()) -> DataFrame:

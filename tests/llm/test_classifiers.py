@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+from collections import defaultdict
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -85,7 +86,7 @@ def test_rare_insults_are_found(spark):
     texts = [copied if 20 <= i < 35 else " ".join([*words(15), *([insult(i)] if i < 1000 else []), *words(15)]) for i in range(4000)]
     docs = spark.createDataFrame([*enumerate(texts), (5000, "a new zarfling here"), (5001, "copieda copiedb are words")], "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i < 1000)) for i in range(4000)], "doc_id long, toxic int")
-    model = toxicity.fit_toxicity(docs, labels, toxicity.CueRules(max_windows=100))
+    model = toxicity.fit_toxicity(docs, labels)
     rows = docs.where("doc_id >= 5000").select("doc_id", toxicity.toxicity(F.col("text"), model).alias("t")).collect()
     found = {r.doc_id: r.t for r in rows}
     assert found[5000].score > 0.5 and [(s.start, s.stop) for s in found[5000].spans] == [(6, 14)]
@@ -119,3 +120,66 @@ def test_templates_are_rejected_by_purity(spark):
     found = url_filter.template_verdicts(spark.createDataFrame(rows, "host string, shape array<string>, blocked boolean"))
     seen = {(r.host, r.template): r.rejected for r in found.collect()}
     assert seen == {("h", "/ads/*"): True, ("h", "/news/*"): False, ("new", "/ads/*"): False, ("h", "/"): False}
+
+
+def test_similar_siblings_are_judged_together(spark):
+    """Fifteen branches with three blocked pages each are one branch of 45, beside as many allowed ones."""
+    rows = [("h", [f"ad{chr(97 + i)}"], True) for i in range(15) for _ in range(3)]
+    rows += [("h", [f"news{chr(97 + i)}"], False) for i in range(15) for _ in range(3)]
+    rows += [("even", [f"x{chr(97 + i)}"], i % 2 == 0) for i in range(18)]
+    rules = url_filter.TemplateRules(variable_least=100)
+    found = url_filter.template_verdicts(spark.createDataFrame(rows, "host string, shape array<string>, blocked boolean"), rules).collect()
+    assert {r.template for r in found if r.rejected} == {f"/ad{chr(97 + i)}" for i in range(15)}
+    assert len({r.purity for r in found if r.host == "even"}) == 1
+
+
+def plain_purity(templates, rules):
+    """Purity of each (host, segments) with its (labelled, blocked) pages, worked out node by node."""
+    whole = sum(b for _, b in templates.values()) / max(1, sum(n for n, _ in templates.values()))
+    nodes = defaultdict(lambda: [0, 0])
+    for (host, path), (n, b) in templates.items():
+        for k in range(len(path) + 1):
+            nodes[host, path[:k]][0] += n
+            nodes[host, path[:k]][1] += b
+
+    def evidence(host, path):
+        """Counts that correct the share from above: of the merged branch, and the node's own if it differs."""
+        n, b = nodes[host, path]
+        family = [v for (h, p), v in nodes.items() if h == host and len(p) == len(path) and p[:-1] == path[:-1]]
+        known = [v for v in family if v[0]]
+        if not known:
+            return []
+        common = sum(v[1] for v in known) / sum(v[0] for v in known)
+        spread = sum(v[1] ** 2 / v[0] for v in known) - sum(v[1] for v in known) * common
+        if spread / max(common * (1 - common), 1e-9) > len(known) - 1 + rules.alike * (2 * (len(known) - 1)) ** 0.5:
+            if not n:
+                return []
+            known = [v for v in known if (v[1] / v[0] > common) == (b / n > common)]
+        pooled = [sum(v[0] for v in known), sum(v[1] for v in known)]
+        share = pooled[1] / pooled[0]
+        differs = n and abs(b / n - share) > rules.alike * (max(share * (1 - share), 1e-9) / n) ** 0.5
+        return [pooled, [n, b]] if differs else [pooled]
+
+    out = {}
+    for host, path in templates:
+        p = whole
+        for k in range(len(path) + 1):
+            for n, b in evidence(host, path[:k]):
+                p = (b + rules.prior_weight * p) / (n + rules.prior_weight)
+        out[host, path] = p
+    return out
+
+
+def test_purity_equals_the_plain_tree(spark):
+    dice, rules = random.Random(8), url_filter.TemplateRules()
+    templates = {}
+    for _ in range(300):
+        path = tuple(dice.choices("abcdef", k=dice.randint(0, 3)))
+        n = dice.choice([0, 1, 3, 20])
+        templates[dice.choice("xyz"), path] = (n, sum(dice.random() < (0.9 if path[:1] in (("a",), ("b",)) else 0.2) for _ in range(n)))
+    rows = [(h, list(p), n, b) for (h, p), (n, b) in templates.items()]
+    found = url_filter.branch_purity(spark.createDataFrame(rows, "host string, segments array<string>, labelled long, blocked long"), rules).collect()
+    expected = plain_purity(templates, rules)
+    assert len(found) == len(expected)
+    for r in found:
+        assert abs(r.purity - expected[r.host, tuple(r.segments)]) < 1e-9

@@ -104,3 +104,20 @@ def test_mixed_and_odd_texts(spark):
     nothing = language_id.fit_language_model(train.limit(0))
     assert {r.p.lang for r in docs.select(language_id.predict_language(F.col("text"), nothing).alias("p")).collect()} == {"und"}
     assert language_id.keep_known_languages(docs, model).columns == docs.columns
+
+
+def test_texts_in_unknown_languages_go(spark, sf001):
+    """Languages that no labelled document is in, beside all documents that have a label."""
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
+    model = language_id.fit_language_model(docs)
+    foreign = ["Suomen kieli on uralilaisten kielten itämerensuomalaiseen ryhmään kuuluva kieli.", "Русский язык принадлежит к восточнославянской группе.", "Türkçe, Güneydoğu Avrupa ve Batı Asya'da konuşulan bir dildir."]
+    assert language_id.keep_known_languages(table(spark, foreign), model).count() == 0
+    clean = docs.where("lang is not null and length(text) > 100")
+    assert language_id.keep_known_languages(clean, model).count() >= 0.99 * clean.count()
+
+
+@pytest.mark.parametrize("keep", ["smallest", "largest"])
+def test_a_null_id_never_beats_another(spark, keep):
+    docs = spark.createDataFrame([(None, "same"), (7, "same"), (9, "same"), (None, "alone")], "doc_id long, text string")
+    kept = {(r.text, r.doc_id) for r in exact_dedup.drop_exact_duplicates(docs, keep).collect()}
+    assert kept == {("same", 7 if keep == "smallest" else 9), ("alone", None)}

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from deskpulse.llm import bpe_table, packing, token_files
+from deskpulse.llm import bpe_table, packing, token_files, tokenizer
 from deskpulse.llm.tokenizer import default_vocabulary
 
 SCHEMA = "doc_id long, text string, ids string, length string, part string"
@@ -47,6 +47,17 @@ def test_encode_equals_the_library_and_decodes(docs, library):
         assert row.back == library.decode(ids, skip_special_tokens=False) == (row.text or "")
 
 
+def test_very_long_white_space(spark, library, tmp_path):
+    texts = [" " * 1_000_000, "a" + " " * 1_000_000 + "b", "\n" * 20_000 + "x" + "\t" * 10_000 + "<|endoftext|>" + " \u3000" * 6000 + " 1", "é" + "\n " * 9000 + "\n"]
+    encoder = tokenizer.fast_encoder(tokenizer.read_vocabulary())
+    expected = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(encoder.encode(t), "<u4").tolist() for t in texts] == expected
+    docs = spark.createDataFrame([(i, t, "", "", "") for i, t in enumerate(texts)], SCHEMA)
+    stored = token_files.read_token_files(token_files.write_token_files(docs, str(tmp_path))).collect()
+    assert {r.doc_id: r.ids for r in stored} == {i: [*ids, 0] for i, ids in enumerate(expected)}
+    assert packing.pack(packing.token_pieces(docs)).agg(F.sum("length")).first()[0] == sum(len(ids) + 1 for ids in expected)
+
+
 def test_token_files_hold_all_ids_in_order(spark, docs, library, tmp_path):
     files = token_files.write_token_files(docs, str(tmp_path))
     rows = sorted(token_files.read_token_files(files).collect(), key=lambda r: r.start)
