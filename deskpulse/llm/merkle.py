@@ -151,7 +151,7 @@ def _proofs(leaves: DataFrame, order: list[str], fanout: int, levels: int, above
 
 
 def merkle_manifest(docs: DataFrame, columns: Sequence[str] = ("doc_id", "source", "lang", "n_chars", "text"),
-                    keep: dict[str, Column] | None = None, fanout: int = 3, levels: int = 9) -> DataFrame:
+                    keep: dict[str, Column] | None = None, fanout: int = 3, levels: int = 7) -> DataFrame:
     """One row per document: ``doc_id, leaf, proof, subroot, root`` and the ``keep`` columns, which are worked out from ``docs``.
 
     ``leaf`` is the hash of the named ``columns``.  The documents of each
