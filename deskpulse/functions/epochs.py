@@ -64,11 +64,6 @@ def local_date(epoch: Column, offset: int = UTC_OFFSET_SECONDS) -> Column:
     return F.date_from_unix_date(days)
 
 
-def local_clock(epoch: Column, offset: int = UTC_OFFSET_SECONDS) -> Column:
-    """Local time of day of an epoch as HH:mm:ss."""
-    return hms(F.pmod(local_seconds(epoch, offset), F.lit(SECONDS_PER_DAY)))
-
-
 def local_hour(epoch: Column, offset: int = UTC_OFFSET_SECONDS) -> Column:
     """Local hour of day (0-23) of an epoch."""
     return F.floor(F.pmod(local_seconds(epoch, offset), F.lit(SECONDS_PER_DAY)) / 3600).cast("int")
@@ -88,9 +83,16 @@ def ntz_literal(value: _dt.datetime | _dt.date) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
+# Seconds from 1970 to the beginning of year 1 and to the last moment that 64 bits of microseconds hold.
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 9_223_372_036_854
+
+
 def ntz_from_seconds(seconds: Column) -> Column:
-    """A zone-less timestamp that is ``seconds`` after 1970-01-01 00:00:00."""
-    return ntz_literal(_NTZ_EPOCH) + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+    """A zone-less timestamp that is ``seconds`` after 1970-01-01 00:00:00; null beyond the range of timestamps."""
+    days = F.floor(seconds / F.lit(SECONDS_PER_DAY)).try_cast("int")
+    rest = F.pmod(seconds, F.lit(SECONDS_PER_DAY)).try_cast("decimal(18,6)")
+    moment = ntz_literal(_NTZ_EPOCH) + F.make_dt_interval(days=days, secs=rest)
+    return F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), moment)
 
 
 def local_wall_time(epoch: Column, offset: int = UTC_OFFSET_SECONDS) -> Column:
@@ -113,11 +115,6 @@ def whole_days(seconds: Column) -> Column:
     return F.floor(seconds / F.lit(SECONDS_PER_DAY))
 
 
-def seconds_within_day(seconds: Column, max_days: int) -> Column:
-    """Seconds within the last day of a duration; null when its days fall outside 0..max_days."""
-    return F.when(whole_days(seconds).between(0, max_days), F.pmod(seconds, F.lit(SECONDS_PER_DAY)))
-
-
 def month_text(day: Column) -> Column:
     """yyyy-MM of a date."""
     return F.date_format(day, "yyyy-MM")

@@ -6,11 +6,11 @@ its cost grows linearly with the feed and no group is materialised whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.config import CALL_RULES, CDR_RECORD_COLUMNS, CallRules
-from deskpulse.functions.epochs import is_integer_text, local_date, local_wall_time, parse_integer_text
+from deskpulse.functions.epochs import is_integer_text, local_date, local_wall_time, month_text, parse_integer_text
 from deskpulse.operators.cdr import EPOCH_COLUMNS, clean_records, drop_type_rows, first_copies, not_type_row
 
 
@@ -18,21 +18,19 @@ def duplicate_records(raw: DataFrame, rules: CallRules = CALL_RULES) -> DataFram
     """Record ids delivered more than once: copies, files, whether copies agree, landing span.
 
     Copies agree when the least and greatest record (as a struct of the 28
-    record columns, nulls comparing equal) are the same.
+    record columns, nulls comparing equal) are the same.  Repeated ids are found
+    first, from the id column alone, so whole records are shuffled only for them.
     """
+    rows = drop_type_rows(raw, rules)
+    repeated = rows.groupBy("pkid").agg(F.count(F.lit(1)).alias("_copies")).filter(F.col("_copies") > 1).select("pkid")
     record = F.struct(*[F.col(c) for c in CDR_RECORD_COLUMNS])
-    grouped = drop_type_rows(raw, rules).groupBy("pkid").agg(
+    return rows.join(repeated, "pkid", "left_semi").groupBy("pkid").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("source_file").alias("files"),
-        F.min(record).alias("_lo"),
-        F.max(record).alias("_hi"),
+        F.min(record).eqNullSafe(F.max(record)).alias("identical"),
         F.min("landed_at").alias("first_landed"),
         F.max("landed_at").alias("last_landed"),
     )
-    return grouped.filter(F.col("copies") > 1).select(
-        "pkid", "copies", "files", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"), "first_landed",
-        "last_landed",
-    )
 
 
 def late_rows(raw: DataFrame, lateness_seconds: int = 86400, rules: CallRules = CALL_RULES) -> DataFrame:
@@ -68,7 +66,7 @@ def quality_summary(raw: DataFrame, rules: CallRules = CALL_RULES) -> DataFrame:
         count_if(clean & (c == 0)).alias("zero_connect"),
         count_if(clean & (d == 0)).alias("zero_disconnect"),
         count_if(clean & (c > 0) & (d > 0) & (d < c)).alias("negative_talk"),
-        count_if(clean & (c > 0) & (d - c >= 86400)).alias("long_talk"),
+        count_if(clean & (c > 0) & (F.try_subtract(d, c) >= 86400)).alias("long_talk"),
     )
 
 
@@ -88,11 +86,6 @@ def file_audit(raw: DataFrame, rules: CallRules = CALL_RULES) -> DataFrame:
     )
 
 
-def year_rows(raw: DataFrame, year: int) -> DataFrame:
-    """Rows landed in the year's folder, ``cdr/<year>/``; the folder decides, not the call time."""
-    return raw.filter(F.col("source_file").startswith(f"cdr/{year:04d}/"))
-
-
 def unmatched_devices(enriched_first: DataFrame, roster: DataFrame, prefix: str = "CSF") -> DataFrame:
     """Softphone devices seen in calls but not in the roster (exact, case-sensitive match)."""
     devices = F.explode(F.array_distinct(F.array(F.col("origDeviceName"), F.col("destDeviceName"))))
@@ -107,25 +100,43 @@ def unmatched_devices(enriched_first: DataFrame, roster: DataFrame, prefix: str
     )
 
 
-def queue_wait_daily(raw: DataFrame, rules: CallRules = CALL_RULES) -> DataFrame:
-    """Daily queueing per hunt pilot over first-landed clean records that were queued."""
+def queued_calls(raw: DataFrame, rules: CallRules = CALL_RULES) -> DataFrame:
+    """First-landed clean records of calls that were queued, with their ``wait`` in seconds where it is a number."""
     needed = clean_records(raw, rules).select(
         "pkid", "dateTimeOrigination", "dateTimeConnect", "wasCallQueued", "totalWaitTimeInQueue", "huntPilotDN",
-        "landed_at", "source_file",
+        "finalCalledPartyNumber", "landed_at", "source_file",
     )
     records = first_copies(needed).filter((F.col("dateTimeOrigination") > 0) & (F.col("wasCallQueued") == "1"))
     wait_text = F.trim(F.col("totalWaitTimeInQueue"))
-    wait = F.when(wait_text.rlike(r"^[0-9]+$"), wait_text.try_cast("long"))
-    return (
-        records.withColumns({
-            "day": local_date(F.col("dateTimeOrigination"), rules.utc_offset_seconds),
-            "_wait": wait,
-        })
-        .groupBy("huntPilotDN", "day")
-        .agg(
-            F.count(F.lit(1)).alias("queued"),
-            F.count(F.when(F.col("dateTimeConnect") > 0, F.lit(1))).alias("answered"),
-            F.avg("_wait").cast("double").alias("avg_wait"),
-            F.max("_wait").alias("max_wait"),
-        )
+    return records.withColumn("wait", F.when(wait_text.rlike(r"^[0-9]+$"), wait_text.try_cast("long")))
+
+
+def _queue_figures() -> list[Column]:
+    return [
+        F.count(F.lit(1)).alias("queued"),
+        F.count(F.when(F.col("dateTimeConnect") > 0, F.lit(1))).alias("answered"),
+        F.avg("wait").cast("double").alias("avg_wait"),
+        F.max("wait").alias("max_wait"),
+    ]
+
+
+def queue_wait_daily(raw: DataFrame, rules: CallRules = CALL_RULES) -> DataFrame:
+    """Daily queueing per hunt pilot over first-landed clean records that were queued."""
+    day = local_date(F.col("dateTimeOrigination"), rules.utc_offset_seconds).alias("day")
+    return queued_calls(raw, rules).groupBy("huntPilotDN", day).agg(*_queue_figures())
+
+
+def hunt_group_waits(raw: DataFrame, members: DataFrame, rules: CallRules = CALL_RULES) -> DataFrame:
+    """Monthly queueing per hunt pilot and agent group, by the groups that the called agent was in at the time.
+
+    A call counts once in each of its groups, however often the membership is
+    listed, and under a null group when there is none.
+    """
+    calls = queued_calls(raw, rules).withColumn("start", local_wall_time(F.col("dateTimeOrigination"), rules.utc_offset_seconds))
+    since, until, start = F.col("member_since"), F.col("member_until"), F.col("start")
+    belongs = (
+        (F.col("huntPilotDN") == F.col("hunt_pilot")) & (F.col("finalCalledPartyNumber") == F.trim("extension"))
+        & (since.isNull() | (since <= start)) & (until.isNull() | (start < until))
     )
+    grouped = calls.join(members, belongs, "left").dropDuplicates(["pkid", "group_name"])
+    return grouped.groupBy("huntPilotDN", "group_name", month_text(start).alias("month")).agg(*_queue_figures())

@@ -1,8 +1,7 @@
 """Hourly traffic analysis: anomaly flags, Erlang C staffing and volume forecasts.
 
 Hourly series are built on a complete day x hour grid generated from the
-first and last day present (two explodes of one row, no join), so missing
-hours count as 0.  Windows over the grid are partitioned by hour of day and
+first and last day present, so missing hours count as 0.  Windows over the grid are partitioned by hour of day and
 hold one row per day: their size grows with the time span, not the call
 volume.
 """
@@ -15,8 +14,10 @@ from pyspark.sql import functions as F
 
 def hourly_grid(facts: DataFrame) -> DataFrame:
     """Every (day, hour) from the least to the greatest day of ``facts``."""
-    span = facts.agg(F.min("day").alias("first"), F.max("day").alias("last"))
-    days = span.select(F.explode(F.sequence(F.col("first"), F.col("last"))).alias("day"))
+    span = facts.agg(F.min(F.unix_date("day")).alias("first"), F.max(F.unix_date("day")).alias("last")).first()
+    # A range of its own, split over tasks: one wrong date can make the span very long.
+    days = facts.sparkSession.range(span.first or 0, (-1 if span.last is None else span.last) + 1)
+    days = days.select(F.date_from_unix_date(F.col("id").cast("int")).alias("day"))
     return days.select("day", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
 
 

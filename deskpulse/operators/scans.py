@@ -82,6 +82,22 @@ def keyed_running(
     return result.drop(*helper)
 
 
+def events_between(spans: DataFrame, events: DataFrame, key: str) -> DataFrame:
+    """How many ``events`` (key, ``at``) of its key each span (key, ``id``, ``after``, ``until``) covers: ``id, events``.
+
+    A span covers later moments than ``after``, up to and including ``until``.
+    Both ends and all events form one sequence for each key, and the difference of two running
+    counts is the answer, so no pairs are made.
+    """
+    wanted = events.join(spans.select(key).distinct(), key, "left_semi")
+    rows = wanted.select(key, "at", F.lit(0).alias("kind"), F.lit(None).cast("long").alias("id"))
+    for kind, end in ((1, "after"), (2, "until")):
+        rows = rows.unionByName(spans.select(key, F.col(end).alias("at"), F.lit(kind).alias("kind"), "id"))
+    counted = keyed_running(rows, [key], F.to_date("at"), [F.col("at"), F.col("kind")], [Running("_seen", (F.col("kind") == 0).cast("long"), "sum")])
+    sign = F.when(F.col("kind") == 2, F.col("_seen")).otherwise(-F.col("_seen"))
+    return counted.filter(F.col("kind") > 0).groupBy("id").agg(F.sum(sign).alias("events"))
+
+
 def grouped_quantiles(
     df: DataFrame,
     keys: list[str],

@@ -199,9 +199,6 @@ def trunk_peak_concurrency(spark: SparkSession, root: str) -> DataFrame:
 
 # Feed audits -----------------------------------------------------------------------------------------------
 
-# Year of the folder the registered year scan reads.
-DEFAULT_YEAR = 2026
-
 
 def cdr_duplicate_records(spark: SparkSession, root: str) -> DataFrame:
     """Records delivered more than once."""
@@ -223,11 +220,6 @@ def cdr_file_audit(spark: SparkSession, root: str) -> DataFrame:
     return audit.file_audit(_raw(spark, root))
 
 
-def cdr_year_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of one year's folder."""
-    return audit.year_rows(_raw(spark, root), DEFAULT_YEAR)
-
-
 def roster_unmatched_devices(spark: SparkSession, root: str) -> DataFrame:
     """Softphones seen in calls but missing from the roster."""
     return audit.unmatched_devices(_first_enriched(spark, root), _roster(spark, root))
@@ -238,6 +230,11 @@ def queue_wait_daily(spark: SparkSession, root: str) -> DataFrame:
     return audit.queue_wait_daily(_raw(spark, root))
 
 
+def hunt_group_waits(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly queueing per hunt pilot and agent group."""
+    return audit.hunt_group_waits(_raw(spark, root), read_table(spark, root, "hunt_group_members"))
+
+
 # Traffic analysis and models -------------------------------------------------------------------------------
 
 

@@ -462,6 +462,22 @@ SELECT huntPilotDN, DATE '1970-01-01' + CAST(floor((o - 18000) / 86400) AS INTEG
 FROM firsts GROUP BY 1, 2
 """
 
+HUNT_GROUP_WAITS_SQL = ENRICHED_CTE + r"""
+, firsts AS (
+    SELECT *, make_timestamp((o - 18000) * 1000000) AS start,
+        CASE WHEN regexp_matches(trim(totalWaitTimeInQueue), '^[0-9]+$') THEN CAST(trim(totalWaitTimeInQueue) AS BIGINT) END AS wait
+    FROM (SELECT *, row_number() OVER (PARTITION BY pkid ORDER BY landed_at, source_file) AS rn FROM clean)
+    WHERE rn = 1 AND o > 0 AND wasCallQueued = '1'
+), grouped AS (
+    SELECT DISTINCT f.pkid, f.huntPilotDN, f.c, f.wait, f.start, m.group_name
+    FROM firsts f LEFT JOIN hunt_group_members m ON m.hunt_pilot = f.huntPilotDN AND trim(m.extension) = f.finalCalledPartyNumber
+        AND (m.member_since IS NULL OR m.member_since <= f.start) AND (m.member_until IS NULL OR f.start < m.member_until)
+)
+SELECT huntPilotDN, group_name, strftime(start, '%Y-%m') AS month, count(*) AS queued, count(*) FILTER (WHERE c > 0) AS answered,
+    avg(wait) AS avg_wait, max(wait) AS max_wait
+FROM grouped GROUP BY 1, 2, 3
+"""
+
 CDR_DUPLICATE_RECORDS_SQL = """
 SELECT pkid, count(*) AS copies, count(DISTINCT source_file) AS files,
     count(DISTINCT (cdrRecordType, globalCallID_callManagerId, globalCallID_callId, origLegCallIdentifier,

@@ -15,6 +15,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int = 100) -> DataFrame:
+    """The files of one table as a stream, in the order they were written."""
+    # As a pattern, because a stream cannot name a single file outright.
+    pattern = f"{root.rstrip('/')}/{name}.parque[t]"
+    reader = spark.readStream.schema(read_table(spark, root, name).schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.parquet(pattern)
+
+
 class DeskTables:
     """Lazy readers for the tables of one folder."""
 

@@ -12,7 +12,7 @@ import duckdb
 TABLES = (
     "cdr_records", "agent_roster", "help_tickets", "ticket_links", "desk_users", "ticket_tasks",
     "ticket_satisfactions", "ticket_categories", "ticket_locations", "request_types", "sla_levels", "ola_levels",
-    "ticket_status_changes",
+    "ticket_status_changes", "hunt_group_members",
 )
 
 

@@ -12,8 +12,8 @@ NAMES = [
     "route_class_mix", "top_external_callers", "call_leg_chains", "talk_time_histogram", "frequent_numbers",
     "agent_monthly_rank", "service_level_daily", "monthly_call_kpis", "repeat_callers", "caller_sessions",
     "unanswered_callbacks", "agent_call_gaps", "agent_handoffs", "agent_peak_concurrency", "trunk_peak_concurrency",
-    "call_durations", "ivr_port_load", "roster_unmatched_devices", "queue_wait_daily", "cdr_duplicate_records",
-    "late_cdr_rows", "cdr_quality_summary", "cdr_file_audit", "cdr_year_scan",
+    "call_durations", "ivr_port_load", "roster_unmatched_devices", "queue_wait_daily", "hunt_group_waits", "cdr_duplicate_records",
+    "late_cdr_rows", "cdr_quality_summary", "cdr_file_audit",
 ]
 
 

@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskpulse.config import CDR_RECORD_COLUMNS
-from deskpulse.operators import call_reports, cdr, hierarchy, ticket_metrics
+from deskpulse.operators import call_reports, cdr, cdr_audit, forecasting, hierarchy, ticket_metrics
 from deskpulse.plans import call_jobs, ticket_jobs, ticket_queries
 from deskpulse.sources import sinks
-from deskpulse.sources.cdr_files import scan_cdr_files
+from deskpulse.sources.cdr_files import scan_cdr_files, scan_year
 from deskpulse.sources.partitions import read_partitions, write_partitions
 from deskpulse.streaming import cdr_stream
 
@@ -77,7 +77,7 @@ def stream_pkids(spark, landing, work):
     return sorted(r.pkid for r in cdr_stream.read_ingested(spark, work + "/t").collect())
 
 
-def test_streams_take_old_files_at_any_depth_and_refuse_other_headers(spark, tmp_path):
+def test_streams_take_files_of_any_age_depth_and_header(spark, tmp_path):
     landing, work = str(tmp_path / "in"), str(tmp_path / "work")
     values = {"cdrRecordType": "1", "dateTimeOrigination": "100", "dateTimeConnect": "0", "dateTimeDisconnect": "200"}
     line = lambda pkid, names: ",".join((values | {"pkid": pkid}).get(n, "") for n in names) + "\n"
@@ -85,16 +85,61 @@ def test_streams_take_old_files_at_any_depth_and_refuse_other_headers(spark, tmp
     write_file(landing, "cdr/2026/01/new", header + line("new", CDR_RECORD_COLUMNS))
     write_file(landing, "old", header + line("old", CDR_RECORD_COLUMNS), age_days=400)
     assert stream_pkids(spark, landing, work) == ["new", "old"]
-    swapped = list(reversed(CDR_RECORD_COLUMNS))
-    write_file(landing, "cdr/swapped", ",".join(swapped) + "\n" + line("other", swapped))
-    with pytest.raises(Exception, match="(?i)header"):
-        stream_pkids(spark, landing, work)
+    swapped, fewer = list(reversed(CDR_RECORD_COLUMNS)), [*values, "pkid"]
+    write_file(landing, "cdr/swapped", ",".join(swapped) + "\n" + line("swapped", swapped))
+    write_file(landing, "cdr/fewer", ",".join(fewer) + ",more\n" + line("fewer", fewer)[:-1] + ",x\n")
+    write_file(landing, "cdr/twice", header.replace("comment", "PKID") + line("twice", CDR_RECORD_COLUMNS))
+    write_file(landing, "cdr/cut", header + line("whole", CDR_RECORD_COLUMNS) + "1,2,3\n")
+    write_file(landing, "cdr/empty", "\n")
+    assert stream_pkids(spark, landing, work) == ["fewer", "new", "old", "swapped"]
+    write_file(landing, "cdr/good", header + line("good", CDR_RECORD_COLUMNS) + line("old", CDR_RECORD_COLUMNS))
+    assert stream_pkids(spark, landing, work) == ["fewer", "good", "new", "old", "swapped"]
+    aside = dict(map(tuple, cdr_stream.read_set_aside(spark, work + "/t_aside").collect()))
+    assert set(aside) == {"cdr/twice", "cdr/cut", "cdr/empty"} and "twice" in aside["cdr/twice"]
+
+
+def test_collected_files_keep_their_text_and_new_columns(spark, tmp_path):
+    landing, work = str(tmp_path / "in"), str(tmp_path / "work")
+    write_file(landing, "a", 'pkid,comment\np1,"two\nlines ""q"" "\np2,""\n')
+    for _ in range(2):
+        cdr_stream.collect_stream(spark, landing, work + "/t", work + "/c")
+        write_file(landing, "b", "site,pkid\nS1,p3\n")
+    rows = cdr_stream.read_collected(spark, work + "/t").select("pkid", "comment", "site", "source_file").collect()
+    assert {tuple(r) for r in rows} == {("p1", 'two\nlines "q" ', None, "a"), ("p2", "", None, "a"), ("p3", None, "S1", "b")}
+
+
+def test_a_year_scan_reads_only_its_folder_and_a_manifest_names_the_columns(spark, tmp_path):
+    root = str(tmp_path / "in")
+    write_file(root, "cdr/2026/01/a", "pkid,comment,dateTimeOrigination,cdrRecordType\np1,x,86400,1\n")
+    write_file(root, "cdr/2027/01/b", "pkid,pkid\nunreadable,1\n")
+    assert [(r.pkid, r.source_file) for r in scan_year(spark, root, 2026).collect()] == [("p1", "cdr/2026/01/a")]
+    with pytest.raises(ValueError, match="twice"):
+        scan_cdr_files(spark, root)
+    write_file(str(tmp_path), "manifest", "pkid\n\ndateTimeOrigination\ncdrRecordType\nabsent\n")
+    found = call_jobs.ingest_files(spark, root + "/cdr/2026", str(tmp_path / "snapshot"), str(tmp_path / "manifest"))
+    assert found.columns == ["pkid", "dateTimeOrigination", "cdrRecordType", "absent", "source_file", "landed_at", "day"]
+    assert [(r.pkid, r.absent, r.day) for r in found.collect()] == [("p1", None, dt.date(1970, 1, 1))]
+
+
+def test_extreme_epochs_do_not_stop_a_job(spark, tmp_path):
+    lowest, milliseconds = str(-(2**63)), str(1_770_000_000_000)
+    raw = records(spark, [("a", lowest, 1), ("b", "100", 1), ("c", milliseconds, 1)])
+    assert sorted(r.pkid for r in cdr.enrich(raw).select("pkid").collect()) == ["a", "b", "c"]
+    assert cdr_audit.late_rows(raw).filter("pkid = 'b'").count() == 1
+    gone = raw.withColumns({"dateTimeConnect": F.lit("5"), "dateTimeDisconnect": F.lit(lowest)})
+    assert cdr_audit.quality_summary(gone).select("long_talk").first()[0] == 0
+
+    landing, work = str(tmp_path / "in"), str(tmp_path / "work")
+    land(landing, "f", ("ms", milliseconds, 0, 10), ("ok", 100 * DAY, 0, 100 * DAY + 9), ("low", lowest, 0, 1))
+    roster = spark.createDataFrame([("SEP1",)], "device_name string")
+    cdr_stream.windowed_counts_stream(spark, landing, roster, work + "/w", work + "/wc", "15 minutes")
+    assert cdr_stream.read_window_counts(spark, work + "/w", ["window_start", "direction"]).agg(F.sum("calls")).first()[0] >= 1
 
 
-def test_extreme_epochs_do_not_stop_a_job(spark):
-    lowest = str(-(2**63))
-    rows = cdr.enrich(records(spark, [("a", lowest, 1), ("b", "100", 1)]), keep=("pkid",)).collect()
-    assert sorted(r.pkid for r in rows) == ["a", "b"]
+def test_one_wrong_day_does_not_stop_the_hourly_grid(spark):
+    facts = spark.createDataFrame([(dt.date(2026, 1, 1),), (dt.date(2026, 1, 3),)], "day date")
+    assert forecasting.hourly_grid(facts).count() == 72
+    assert forecasting.hourly_grid(facts.filter("day is null")).count() == 0
 
 
 def test_extensions_lose_all_white_space(spark):
