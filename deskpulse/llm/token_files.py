@@ -138,8 +138,8 @@ def _file(docs: list[tuple], lengths: np.ndarray) -> bytes:
     return b"".join([MAGIC, *(x.tobytes() for x in (head, keys, counts, first_bits)), packed, *(d[2] for d in docs)])
 
 
-def parse_file(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """doc_ids, ids of each document, and all ids of one file."""
+def parse_file(data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """doc_ids, ids of each document, and all their ids, for one run of a file's documents after the other."""
     if data[:8] != MAGIC:
         raise ValueError("not a token id file")
     n_docs, n_blocks, n_lengths, _ = np.frombuffer(data, "<u8", 4, 8).astype(int)
@@ -148,11 +148,14 @@ def parse_file(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     first_bits = np.frombuffer(data, "<u8", n_blocks, 40 + 16 * n_docs)
     at = 40 + 16 * n_docs + 8 * n_blocks
     lengths = np.frombuffer(zlib.decompress(data[at : at + n_lengths]), np.uint8)
-    per_doc = -(-counts // BLOCK)
+    codes = data[at + n_lengths :]
+    blocks = np.concatenate([[0], np.cumsum(-(-counts // BLOCK))])
     sizes = np.full(n_blocks, BLOCK, np.int64)
-    last = np.cumsum(per_doc)[counts > 0] - 1
-    sizes[last] = (counts[counts > 0] - 1) % BLOCK + 1
-    return keys, counts, decode_blocks(data[at + n_lengths :], first_bits, sizes, lengths)
+    sizes[blocks[1:][counts > 0] - 1] = (counts[counts > 0] - 1) % BLOCK + 1
+    runs = np.flatnonzero(np.diff(np.cumsum(counts) // CODED_IDS, prepend=-1, append=-1))
+    for a, b in zip(runs, runs[1:], strict=False):
+        own = slice(blocks[a], blocks[b])
+        yield keys[a:b], counts[a:b], decode_blocks(codes, first_bits[own], sizes[own], lengths)
 
 
 def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = None, end_id: int | None = 0) -> DataFrame:
@@ -259,14 +262,12 @@ def read_token_files(files: DataFrame) -> DataFrame:
             for path, start in zip(batch.column("path").to_pylist(), batch.column("start").to_pylist(), strict=True):
                 fs, place = pafs.FileSystem.from_uri(path)
                 with fs.open_input_file(place) as source:
-                    keys, counts, ids = parse_file(source.read())
-                ends = np.cumsum(counts)
-                for a in range(0, len(keys), 2000):
-                    b = min(a + 2000, len(keys))
-                    first = ends[a] - counts[a]
-                    offsets = np.concatenate([[first], ends[a:b]]) - first
-                    lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids[first : ends[b - 1]]))
-                    yield pa.RecordBatch.from_arrays([pa.array(keys[a:b]), pa.array(start + ends[a:b] - counts[a:b]), pa.array(counts[a:b]), lists], ["doc_id", "start", "n_tokens", "ids"])
+                    data = source.read()
+                for keys, counts, ids in parse_file(data):
+                    offsets = np.concatenate([[0], np.cumsum(counts)])
+                    lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))
+                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(start + offsets[:-1]), pa.array(counts), lists], ["doc_id", "start", "n_tokens", "ids"])
+                    start += int(offsets[-1])
 
     n = max(1, files.count())
     return files.select("path", "start").repartition(n, "path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids array<int>")
