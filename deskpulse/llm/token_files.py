@@ -187,6 +187,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = Non
     tokens = spark.read.parquet(scratch)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fast_encoder.cache_clear()  # all texts are encoded, and the stages from here on need its memory
         total = np.zeros(0, np.int64)
         for batch in batches:
             for n, ids in zip(batch.column("n").to_pylist(), batch.column("ids").to_pylist(), strict=True):
