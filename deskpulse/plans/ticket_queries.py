@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.operators import call_facts as call_facts_ops
-from deskpulse.operators import call_tickets, hierarchy, models, ticket_history
+from deskpulse.operators import call_tickets, hierarchy, models, ticket_history, ticket_words
 from deskpulse.operators import ticket_metrics as metrics
 from deskpulse.operators import tickets as ops
 from deskpulse.session import run_dir
@@ -234,3 +234,8 @@ def calls_near_tickets(spark: SparkSession, root: str) -> DataFrame:
     t = DeskTables(spark, root)
     call_rows = call_facts_ops.call_facts(t.cdr_records, t.agent_roster)
     return call_tickets.calls_near_tickets(t.help_tickets, t.ticket_links, t.desk_users, call_rows)
+
+
+def ticket_trending_words(spark: SparkSession, root: str) -> DataFrame:
+    """Words in many more of a day's live tickets than the four weeks before suggest."""
+    return ticket_words.trending_words(DeskTables(spark, root).help_tickets)

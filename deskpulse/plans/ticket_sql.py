@@ -428,3 +428,27 @@ FROM cand WHERE rn = 1
 TICKET_REPORT_HISTORY_SQL = "SELECT CAST(Fecha_de_apertura AS DATE) + 1 AS report_date, * FROM (" + report_sql(
     "2025-12-31 00:00:00", "2027-01-01 00:00:00"
 ).replace("ORDER BY t.date_mod DESC NULLS LAST, t.id", "") + ")"
+
+TICKET_TRENDING_WORDS_SQL = r"""
+WITH live AS (
+    SELECT id, CAST(date AS DATE) AS day, concat_ws(chr(10), name, content) AS text
+    FROM help_tickets WHERE is_deleted = 0 AND status BETWEEN 1 AND 6 AND date IS NOT NULL
+), words AS (
+    SELECT DISTINCT id, day, nfc_normalize(lower(unnest(regexp_extract_all(text, '[\p{L}\p{M}]+')))) AS word FROM live
+), w AS (
+    SELECT day, word, count(*) AS tickets FROM words GROUP BY ALL
+), t AS (
+    SELECT day, count(*) AS n FROM live GROUP BY day
+), before AS (
+    SELECT a.day, a.n, sum(b.n) AS m FROM t a JOIN t b ON b.day BETWEEN a.day - 28 AND a.day - 1 GROUP BY ALL
+), counts AS (
+    SELECT w.day, w.word, w.tickets, t.n, t.m,
+        coalesce(sum(w.tickets) OVER (PARTITION BY w.word ORDER BY w.day
+                                      RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING), 0) AS v
+    FROM w LEFT JOIN before t ON t.day = w.day
+), scored AS (
+    SELECT *, (v + 1) / (m + 2) AS p FROM counts WHERE m > 0
+)
+SELECT day, word, tickets, n * p AS expected, (tickets - n * p) / sqrt(n * p * (1 - p)) AS score
+FROM scored WHERE (tickets - n * p) / sqrt(n * p * (1 - p)) >= 3
+"""

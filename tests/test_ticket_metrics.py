@@ -12,6 +12,7 @@ NAMES = [
     "daily_ticket_volume", "category_monthly_pivot", "repeat_requesters", "ticket_sla_breach", "ticket_task_effort",
     "satisfaction_by_category", "location_rollup", "ticket_validation", "roster_validation", "category_tree_paths",
     "location_tree_paths", "ticket_sla_at_risk", "ticket_status_periods", "ticket_reopen_rate", "ticket_backlog_flow",
+    "ticket_trending_words",
 ]
 
 
