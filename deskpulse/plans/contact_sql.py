@@ -99,3 +99,19 @@ SELECT day, known_on, new_calls, CAST(sum(new_calls) OVER w AS BIGINT) AS calls,
     CAST(sum(t) OVER w AS BIGINT) AS talk_seconds
 FROM daily WINDOW w AS (PARTITION BY day ORDER BY known_on)
 """
+
+PERSONAL_DATA_ERASURE_SQL = """
+WITH people AS (SELECT DISTINCT id FROM desk_users WHERE is_active = 0),
+numbers AS (SELECT DISTINCT trim(mobile) AS n FROM desk_users WHERE is_active = 0 AND trim(mobile) <> ''),
+theirs AS (SELECT DISTINCT tickets_id AS id FROM ticket_links WHERE type = 1 AND users_id IN (FROM people))
+SELECT 'desk_users' AS table_name, count(*) AS rows,
+       count(*) FILTER (id IN (FROM people) AND coalesce(name, realname, firstname, phone, mobile) IS NOT NULL) AS erased_rows
+FROM desk_users
+UNION ALL SELECT 'ticket_links', count(*), count(*) FILTER (users_id IN (FROM people) AND alternative_email IS NOT NULL) FROM ticket_links
+UNION ALL SELECT 'help_tickets', count(*), count(*) FILTER (id IN (FROM theirs) AND coalesce(name, content) IS NOT NULL) FROM help_tickets
+UNION ALL SELECT 'ticket_tasks', count(*), count(*) FILTER (tickets_id IN (FROM theirs) AND content IS NOT NULL) FROM ticket_tasks
+UNION ALL SELECT 'ticket_satisfactions', count(*), count(*) FILTER (tickets_id IN (FROM theirs) AND comment IS NOT NULL) FROM ticket_satisfactions
+UNION ALL SELECT 'cdr_records', count(*), count(*) FILTER (
+    coalesce(callingPartyNumber IN (FROM numbers), false) OR coalesce(originalCalledPartyNumber IN (FROM numbers), false)
+    OR coalesce(finalCalledPartyNumber IN (FROM numbers), false) OR coalesce(lastRedirectDn IN (FROM numbers), false)) FROM cdr_records
+"""
