@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.operators import call_facts as call_facts_ops
-from deskpulse.operators import call_tickets, hierarchy, models, ticket_history, ticket_words
+from deskpulse.operators import call_tickets, hierarchy, models, similar_tickets, ticket_history, ticket_words
 from deskpulse.operators import ticket_metrics as metrics
 from deskpulse.operators import tickets as ops
 from deskpulse.session import run_dir
@@ -239,3 +239,8 @@ def calls_near_tickets(spark: SparkSession, root: str) -> DataFrame:
 def ticket_trending_words(spark: SparkSession, root: str) -> DataFrame:
     """Words in many more of a day's live tickets than the four weeks before suggest."""
     return ticket_words.trending_words(DeskTables(spark, root).help_tickets)
+
+
+def similar_solved_tickets(spark: SparkSession, root: str) -> DataFrame:
+    """The five solved tickets most alike in wording to each open one."""
+    return similar_tickets.similar_solved_tickets(DeskTables(spark, root).help_tickets)
