@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 #: Bytes of text from which rows are written out, even in the middle of a conversation.
 PIECE_BYTES = 16 << 20
+#: Bytes of text that are looked at before the next decision to write.
+STEP_BYTES = PIECE_BYTES >> 3
 #: A longer text is copied as one slice instead of byte by byte through an index.
 LONG_TEXT = 1 << 16
 
@@ -122,8 +124,8 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), spre
     ``loss`` lists the character ranges of ``formatted`` (``start, stop``) that
     are assistant texts.  Other columns are left out.
 
-    A conversation is one row, but one of over 16 MiB comes in several parts,
-    cut between turns, so no task holds more than a part.  With ``spread`` each
+    A conversation is one row, but a longer one comes in several parts of 16 MiB
+    or a little more, cut between turns, so no task holds more than a part.  With ``spread`` each
     run of so many turn numbers is a ``section`` that a task of its own may
     format; concatenated by section and part they give the same text.
     """
@@ -147,7 +149,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), spre
             if not batch.num_rows:
                 continue
             table = pa.Table.from_batches([batch])
-            for start in range(0, table.num_rows, rows_at_once := max(1, table.num_rows * PIECE_BYTES // max(table.nbytes, PIECE_BYTES))):
+            for start in range(0, table.num_rows, rows_at_once := max(1, table.num_rows * STEP_BYTES // max(table.nbytes, STEP_BYTES))):
                 now = table.slice(start, rows_at_once)
                 now = now if held is None else pa.concat_tables([held, now])
                 keys = list(zip(now.column(0).to_pylist(), now.column(1).to_pylist(), strict=True))
