@@ -194,6 +194,35 @@ def test_live_queries_keep_first_landed_copies_and_mend_what_late_files_change(s
     assert sessions == [(t, t + 5100, 3), (t + 6901, t + 6901, 1)]
 
 
+def test_a_small_batch_writes_few_files(spark, tmp_path):
+    landing, roster = str(tmp_path / "in"), spark.createDataFrame([("SEP1",)], "device_name string")
+    land(landing, "a", *[(f"p{i}", 100 * DAY + i, 0, 100 * DAY + i + 5) for i in range(60)])
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        cdr_stream.ingest_stream(spark, landing, f"{tmp_path}/i/t", f"{tmp_path}/i/r", f"{tmp_path}/i/c")
+        cdr_stream.windowed_counts_stream(spark, landing, roster, f"{tmp_path}/w/t", f"{tmp_path}/w/c", "15 minutes")
+        cdr_stream.agent_sessions_stream(spark, landing, roster, f"{tmp_path}/s/t", f"{tmp_path}/s/c")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    for stream in ("i", "w", "s"):
+        assert len(list((tmp_path / stream).rglob("part-*.parquet"))) < 12, stream
+    assert cdr_stream.read_ingested(spark, f"{tmp_path}/i/t").count() == 60
+
+
+def test_record_ids_of_many_batches_are_found_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cdr_stream, "IDS_TOGETHER", 2)
+    landing, work = str(tmp_path / "in"), str(tmp_path / "work")
+    roster, t = spark.createDataFrame([("SEP1",)], "device_name string"), 100 * DAY
+    for age in range(5, 0, -1):
+        # Every file has the first one's record again, and the calls touch from file to file.
+        land(landing, f"f{age}", ("first", t, 0, t + 10), (f"p{age}", t + 1000 * age, 0, t + 1000 * age + 5), age_days=age)
+    cdr_stream.windowed_counts_stream(spark, landing, roster, work + "/w", work + "/wc", "1 day", max_files_per_trigger=1)
+    cdr_stream.agent_sessions_stream(spark, landing, roster, work + "/s", work + "/sc", max_files_per_trigger=1)
+    assert cdr_stream.read_window_counts(spark, work + "/w", ["window_start", "direction"]).agg(F.sum("calls")).first()[0] == 6
+    assert [tuple(r)[1:] for r in cdr_stream.read_sessions(spark, work + "/s").collect()] == [(t, t + 5005, 6)]
+
+
 def test_checked_rows_are_set_apart(spark, tmp_path):
     roster = spark.createDataFrame([("A", "Ann", "1"), ("B", "Bo", "x"), ("C", " Cy", "")], "device_name string, agent_name string, extension string")
     for _ in range(2):
