@@ -25,7 +25,8 @@ def write_partitions(rows: DataFrame, column: str, path: str, touched: DataFrame
         emptied = touched.distinct().join(found, F.col(column).eqNullSafe(F.col("_found")), "left_anti")
         marked = marked.unionByName(emptied.withColumn(MARKER, F.lit(True)), allowMissingColumns=True)
         writer_options["partitionOverwriteMode"] = "dynamic"
-    marked.write.mode("overwrite").options(**writer_options).partitionBy(column).parquet(path)
+    # A partition's rows come together first; else every task writes a file into every partition.
+    marked.hint("rebalance", column).write.mode("overwrite").options(**writer_options).partitionBy(column).parquet(path)
 
 
 def read_partitions(spark: SparkSession, column: str, path: str) -> DataFrame:

@@ -223,6 +223,13 @@ def test_record_ids_of_many_batches_are_found_again(spark, tmp_path, monkeypatch
     assert [tuple(r)[1:] for r in cdr_stream.read_sessions(spark, work + "/s").collect()] == [(t, t + 5005, 6)]
 
 
+def test_a_snapshot_has_one_file_for_a_small_day(spark, tmp_path):
+    for i in range(12):
+        land(str(tmp_path / "in"), f"f{i}", (f"a{i}", 100 * DAY + 43200, 0, 1), (f"b{i}", 101 * DAY + 43200, 0, 1))
+    assert call_jobs.ingest_files(spark, str(tmp_path / "in"), str(tmp_path / "out")).count() == 24
+    assert len(list((tmp_path / "out").rglob("part-*.parquet"))) == 2
+
+
 def test_checked_rows_are_set_apart(spark, tmp_path):
     roster = spark.createDataFrame([("A", "Ann", "1"), ("B", "Bo", "x"), ("C", " Cy", "")], "device_name string, agent_name string, extension string")
     for _ in range(2):
