@@ -230,6 +230,21 @@ def test_a_snapshot_has_one_file_for_a_small_day(spark, tmp_path):
     assert len(list((tmp_path / "out").rglob("part-*.parquet"))) == 2
 
 
+def test_a_scan_does_not_take_a_task_for_every_file(spark, tmp_path):
+    files = 3 * spark.sparkContext.defaultParallelism + 40
+    for i in range(files):
+        write_file(str(tmp_path), f"f{i}", f"pkid\np{i}\n")
+    spark.sparkContext.setJobGroup("scan", "scan")
+    try:
+        scan = scan_cdr_files(spark, str(tmp_path))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("scan") for s in tracker.getJobInfo(j).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) < files
+    assert scan.count() == files
+
+
 def test_checked_rows_are_set_apart(spark, tmp_path):
     roster = spark.createDataFrame([("A", "Ann", "1"), ("B", "Bo", "x"), ("C", " Cy", "")], "device_name string, agent_name string, extension string")
     for _ in range(2):
