@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from deskpulse.config import TICKET_RULES, TicketRules
 from deskpulse.operators.scans import Running, keyed_running
 from deskpulse.operators.tickets import category_dimension, live_tickets
+from deskpulse.session import run_dir
 
 DEFAULT_SPLIT = dt.date(2026, 11, 1)
 
@@ -55,18 +56,23 @@ def abandonment_model(facts: DataFrame, split: dt.date = DEFAULT_SPLIT, reg: flo
         "first_call": F.when(F.col("prior_calls") == 0, 1.0).otherwise(0.0),
     })
     cats = ["hour_s", "weekday", "direction", "route"]
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in cats]
+    # Training passes over the rows several times; stored, they are worked out once.
+    numbers = ["log_prior", "log_missed", "missed_rate", "first_call"]
+    path = run_dir(facts.sparkSession, "abandonment") + "/calls"
+    rows.select("pkid", "day", "label", *cats, *numbers).write.parquet(path)
+    rows = facts.sparkSession.read.parquet(path)
+    indexer = StringIndexer(inputCols=cats, outputCols=[f"{c}_i" for c in cats], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats],
                             handleInvalid="keep")
     assembler = VectorAssembler(
-        inputCols=[f"{c}_v" for c in cats] + ["log_prior", "log_missed", "missed_rate", "first_call"],
+        inputCols=[f"{c}_v" for c in cats] + numbers,
         outputCol="features",
     )
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0,
                             maxIter=100)
     train = rows.filter(F.col("day") < F.lit(split))
     test = rows.filter(F.col("day") >= F.lit(split))
-    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train)
+    model = Pipeline(stages=[indexer, encoder, assembler, lr]).fit(train)
     scored = model.transform(test)
     return scored.select(
         "pkid",

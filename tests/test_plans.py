@@ -75,3 +75,7 @@ def test_interval_peaks_scan_the_call_table_at_most_twice(spark, sf001):
 
 def test_sla_breaches_read_the_tickets_once(spark, sf001):
     assert len(scan_blocks(plan_text(ticket_queries.ticket_sla_breach(spark, sf001)), "help_tickets")) == 1
+
+
+def test_scored_calls_are_not_worked_out_again(spark, sf001):
+    assert not scan_blocks(plan_text(call_queries.abandonment_model(spark, sf001)), "cdr_records")
