@@ -266,3 +266,14 @@ def test_report_history_holds_the_last_day_of_the_year(spark, sf001):
     tickets = spark.read.parquet(f"{sf001}/help_tickets.parquet").where("date >= '2026-12-31' and not cast(is_deleted as boolean)")
     found = ticket_jobs.ticket_report_history(spark, sf001).where("report_date = '2027-01-01'")
     assert 0 < found.count() == tickets.count()
+
+
+def test_a_stream_looks_up_files_without_a_task_for_each(spark, tmp_path):
+    landing, files = str(tmp_path / "in"), 40
+    for n in range(files):
+        land(landing, f"f{n}", (f"p{n}", 100 * DAY, 0, 100 * DAY + 5))
+    query = cdr_stream.collect_stream(spark, landing, f"{tmp_path}/t", f"{tmp_path}/c")
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(str(query.runId))]
+    tasks = [stage.numTasks for job in jobs for stage in map(tracker.getStageInfo, job.stageIds) if stage]
+    assert tasks and max(tasks) < files
