@@ -277,3 +277,18 @@ def test_a_stream_looks_up_files_without_a_task_for_each(spark, tmp_path):
     jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(str(query.runId))]
     tasks = [stage.numTasks for job in jobs for stage in map(tracker.getStageInfo, job.stageIds) if stage]
     assert tasks and max(tasks) < files
+
+
+def test_a_batch_writes_one_file_for_each_day(spark, tmp_path):
+    landing, small = str(tmp_path / "in"), {"spark.sql.shuffle.partitions": "6", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    land(landing, "a", *[(f"p{i}", (100 + i % 3) * DAY, 0, (100 + i % 3) * DAY + 5) for i in range(90)])
+    before = {name: spark.conf.get(name) for name in small}
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        cdr_stream.ingest_stream(spark, landing, f"{tmp_path}/t", f"{tmp_path}/r", f"{tmp_path}/c")
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(list((tmp_path / "t").rglob("part-*.parquet"))) == 3
+    assert cdr_stream.read_ingested(spark, f"{tmp_path}/t").count() == 90
