@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.sources.record_index import read_or_none
-from deskpulse.streaming.cdr_stream import BATCH, run_stream, write_batch
+from deskpulse.streaming.cdr_stream import run_stream, write_batch
 
 _LATEST = "latest struct<date:timestamp_ntz,id:long,new_status:int>"
 
@@ -26,7 +26,7 @@ def latest_changes_stream(changes: DataFrame, table_path: str, checkpoint: str,
     latest = dated.groupBy("tickets_id").agg(F.max(F.struct("date", "id", "new_status")).alias("latest"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn(BATCH, F.lit(batch_id)), table_path, [])
+        write_batch(batch, batch_id, table_path, [])
 
     return run_stream(latest.writeStream.outputMode("update").foreachBatch(process), checkpoint, available_now, processing_time)
 

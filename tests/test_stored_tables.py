@@ -292,3 +292,19 @@ def test_a_batch_writes_one_file_for_each_day(spark, tmp_path):
             spark.conf.set(name, value)
     assert len(list((tmp_path / "t").rglob("part-*.parquet"))) == 3
     assert cdr_stream.read_ingested(spark, f"{tmp_path}/t").count() == 90
+
+
+def jobs_of(spark, query):
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId)))
+
+
+def test_files_with_other_headers_are_collected_in_one_pass(spark, tmp_path):
+    landing, table = str(tmp_path / "in"), f"{tmp_path}/t"
+    write_file(landing, "a", "pkid,comment\np1,x\n")
+    write_file(landing, "b", "Comment,pkid,site\ny,p2,S1\n")
+    write_file(landing, "c", "pkid\np3\n\n")
+    write_file(landing, "d", "pkid,Site\n")
+    query = cdr_stream.collect_stream(spark, landing, table, f"{tmp_path}/c")
+    assert jobs_of(spark, query) == 1
+    rows = cdr_stream.read_collected(spark, table).select("pkid", "comment", "site").collect()
+    assert {tuple(r) for r in rows} == {("p1", "x", None), ("p2", "y", "S1"), ("p3", None, None)}
