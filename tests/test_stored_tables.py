@@ -308,3 +308,14 @@ def test_files_with_other_headers_are_collected_in_one_pass(spark, tmp_path):
     assert jobs_of(spark, query) == 1
     rows = cdr_stream.read_collected(spark, table).select("pkid", "comment", "site").collect()
     assert {tuple(r) for r in rows} == {("p1", "x", None), ("p2", "y", "S1"), ("p3", None, None)}
+
+
+def test_a_batch_of_windowed_counts_takes_few_jobs(spark, tmp_path):
+    landing, roster, t = str(tmp_path / "in"), spark.createDataFrame([("SEP1",)], "device_name string"), 100 * DAY
+    land(landing, "a", ("x", 0, 0, t), ("y", t, 0, t + 5), age_days=2)
+    # The first copy of x is no call, so this one is none either.
+    land(landing, "b", ("x", t, 0, t + 5), ("y", t, t, t + 5), ("z", t, t, t + 5))
+    query = cdr_stream.windowed_counts_stream(spark, landing, roster, f"{tmp_path}/t", f"{tmp_path}/c", "1 hour", "30 minutes", max_files_per_trigger=1)
+    assert jobs_of(spark, query) <= 2 * 4
+    counts = cdr_stream.read_window_counts(spark, f"{tmp_path}/t", ["window_start"]).collect()
+    assert [(r.calls, r.answered) for r in counts] == [(2, 1), (2, 1)]
