@@ -319,3 +319,14 @@ def test_a_batch_of_windowed_counts_takes_few_jobs(spark, tmp_path):
     assert jobs_of(spark, query) <= 2 * 4
     counts = cdr_stream.read_window_counts(spark, f"{tmp_path}/t", ["window_start"]).collect()
     assert [(r.calls, r.answered) for r in counts] == [(2, 1), (2, 1)]
+
+
+def test_counting_calls_to_the_voice_menu_needs_no_roster(spark, tmp_path):
+    landing, roster, t = str(tmp_path / "in"), spark.createDataFrame([("SEP1",)], "device_name string"), 100 * DAY
+    columns = "pkid,cdrRecordType,origDeviceName,destDeviceName,dateTimeOrigination,dateTimeConnect,dateTimeDisconnect\n"
+    write_file(landing, "a", f"{columns}x,1,GW,SEP1,{t},0,{t + 5}\ny,1,GW,CTI_P_EDU_01,{t},0,{t + 5}\n", 2)
+    # The first copy of x is a call to an agent, so this one is not counted either.
+    write_file(landing, "b", f"{columns}x,1,GW,CTI_P_EDU_01,{t},0,{t + 5}\nz,1,SEP1,CTI_P_EDU_01,{t},{t},{t + 5}\n", 0)
+    query = cdr_stream.windowed_counts_stream(spark, landing, roster, f"{tmp_path}/t", f"{tmp_path}/c", "1 hour", direction="ivr", max_files_per_trigger=1)
+    assert jobs_of(spark, query) == 2
+    assert [(r.calls, r.answered) for r in cdr_stream.read_window_counts(spark, f"{tmp_path}/t", ["window_start"]).collect()] == [(2, 1)]
